@@ -136,3 +136,17 @@ def moments_sql(price: str = "price") -> str:
     """DuckDB aggregate list giving ``n, s1, s2`` of the scaled price."""
     u = f"CAST(round({price} * {PRICE_SCALE}.0) AS HUGEINT)"
     return f"count({price}) AS n, sum({u}) AS s1, sum({u} * {u}) AS s2"
+
+
+def slope_pvalue_sql(n: str, sxx: str, syy: str, sxy: str) -> str:
+    """DuckDB form of ``slope_test_pvalue`` using the finite series for whole-number
+    degrees of freedom (Abramowitz and Stegun 26.7.3-4)."""
+    x = f"greatest(0.0, least(1.0, 1.0 - ({sxy}) * ({sxy}) / (({sxx}) * ({syy}))))"
+    df = f"CAST(({n}) - 2 AS BIGINT)"
+    even = (f"1.0 - sqrt(1.0 - {x}) * list_sum([exp(lgamma(2 * j + 1) - 2 * lgamma(j + 1) - j * ln(4.0))"
+            f" * pow({x}, j) FOR j IN range(0, {df} // 2)])")
+    odd = (f"1.0 - 2.0 / pi() * (acos(sqrt({x})) + sqrt(1.0 - {x}) * sqrt({x}) * coalesce(list_sum("
+           f"[exp(j * ln(4.0) + 2 * lgamma(j + 1) - lgamma(2 * j + 2)) * pow({x}, j)"
+           f" FOR j IN range(0, ({df} - 1) // 2)]), 0.0))")
+    return (f"(CASE WHEN ({n}) >= 3 AND ({sxx}) > 0 AND ({syy}) > 0 THEN "
+            f"CASE WHEN {df} % 2 = 0 THEN {even} ELSE {odd} END END)")
