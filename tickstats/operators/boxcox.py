@@ -70,7 +70,7 @@ def fitted_lambda(fit: DataFrame) -> float | None:
 def boxcox_sql(table: str, col: str) -> str:
     """DuckDB form of ``fit_boxcox`` over ``table.col``, with the same three grids."""
     def stage(grid: str, scale: int) -> str:
-        return f"""SELECT i, i / {scale}.0 AS lambda, count(*) AS n,
+        return f"""SELECT i, i / {scale}.0 AS "lambda", count(*) AS n,
            (i / {scale}.0 - 1) * sum(ln(x)) - count(*) / 2.0 * ln(var_pop(CASE WHEN i = 0 THEN ln(x)
                 ELSE (exp(i / {scale}.0 * ln(x)) - 1) / (i / {scale}.0) END)) AS log_likelihood
         FROM v, ({grid}) g(i) GROUP BY i"""
@@ -81,5 +81,5 @@ b1 AS (SELECT i FROM s1 WHERE log_likelihood IS NOT NULL AND isfinite(log_likeli
 s2 AS ({stage("SELECT b1.i * 10 + r.range FROM b1, range(-10, 11) r", 100)}),
 b2 AS (SELECT i FROM s2 WHERE log_likelihood IS NOT NULL AND isfinite(log_likelihood) ORDER BY log_likelihood DESC, i LIMIT 1),
 s3 AS ({stage("SELECT b2.i * 10 + r.range FROM b2, range(-10, 11) r", 1000)})
-SELECT lambda, n, log_likelihood FROM s3 WHERE log_likelihood IS NOT NULL AND isfinite(log_likelihood)
+SELECT "lambda", n, log_likelihood FROM s3 WHERE log_likelihood IS NOT NULL AND isfinite(log_likelihood)
 ORDER BY log_likelihood DESC, i LIMIT 1"""
