@@ -160,3 +160,23 @@ def test_boxcox_fit_and_inverse(spark):
                                 boxcox(F.lit(797995.0), 0.17321016).alias("b")).first()
     assert abs(row["v"] - 412823) < 50
     assert abs(row["b"] - 55) < 0.01
+
+
+def test_capture_csv_round_trip(spark, scratch_dir):
+    import os
+    from tickstats.operators.ticks import parse_ticks
+    from tickstats.sources.files import read_tick_csv, scan_tick_files
+    folder = os.path.join(scratch_dir, "capture")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "Trades_2016_05_31.csv"), "w") as fh:
+        for r in GOLDEN:
+            fh.write(",".join(str(v) for v in r) + "\n")
+    with open(os.path.join(folder, "Settle_2016_05_31.csv"), "w") as fh:
+        fh.write("ES,06/17/2016,2016:05:31,17:00:00.000,2095.0,\n")
+    files = scan_tick_files(spark, folder)
+    assert [os.path.basename(f) for f in files] == ["Trades_2016_05_31.csv"]
+    ticks = parse_ticks(read_tick_csv(spark, files), keep=("source_file",)).collect()
+    assert len(ticks) == len(GOLDEN)
+    assert {t["source_file"] for t in ticks} == {"Trades_2016_05_31.csv"}
+    zn = [t for t in ticks if t["instrument"] == "ZN"][0]
+    assert zn["maturity"] == dt.date(2016, 9, 21) and zn["ts"] == dt.datetime(2016, 5, 31, 9, 59, 59)

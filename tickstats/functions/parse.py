@@ -19,16 +19,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _valid_date(y: Column, m: Column, d: Column) -> Column:
+    """The date y-m-d when it exists (month 1-12, day within the month), else NULL.
+
+    ``make_date`` only ever sees a valid first of month, and the day is added
+    as an offset, so nothing raises and everything stays in generated code.
+    """
+    first = F.make_date(y, F.when((m >= 1) & (m <= 12), m), F.lit(1))
+    ok = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(ok, F.date_add(first, d - 1))
+
+
 def maturity_date(text: Column | str) -> Column:
     """Contract expiry written ``month/day/year``; NULL unless it is a real date."""
     t = _col(text)
-    return F.when(t.rlike(MATURITY_SHAPE), F.try_to_date(t, "M/d/yyyy"))
+    m = F.substring_index(t, "/", 1).cast("int")
+    d = F.substring_index(F.substring_index(t, "/", 2), "/", -1).cast("int")
+    y = F.substring_index(t, "/", -1).cast("int")
+    return F.when(t.rlike(MATURITY_SHAPE), _valid_date(y, m, d))
 
 
 def trade_date(text: Column | str) -> Column:
     """Trade date written ``year:month:day``; NULL unless it is a real date."""
     t = _col(text)
-    return F.when(t.rlike(TRADE_DATE_SHAPE), F.try_to_date(t, "yyyy:M:d"))
+    y = F.substring_index(t, ":", 1).cast("int")
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).cast("int")
+    d = F.substring_index(t, ":", -1).cast("int")
+    return F.when(t.rlike(TRADE_DATE_SHAPE), _valid_date(y, m, d))
 
 
 def clock_text(time_text: Column | str) -> Column:
@@ -48,7 +65,6 @@ def tick_timestamp(date: Column | str, time_text: Column | str) -> Column:
     hh = F.substring(clock, 1, 2).cast("int")
     mm = F.substring(clock, 4, 2).cast("int")
     ss = F.substring(clock, 7, 2).cast("int")
-    return F.when(
-        clock.rlike(CLOCK_SHAPE) & d.isNotNull(),
-        F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hh, mm, ss.cast("decimal(16,6)")),
-    )
+    valid = clock.rlike(CLOCK_SHAPE) & (hh < 24) & (mm < 60) & (ss < 60)
+    return F.when(valid & d.isNotNull(),
+                  d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hh, mm, ss.cast("decimal(18,6)")))

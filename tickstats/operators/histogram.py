@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 def histogram(df: DataFrame, value: str, groups: list[str], bins: int = 10) -> DataFrame:
     """``groups..., bin, lo, hi, n`` over the non-NULL values of ``value``."""
+    if not groups:
+        return _histogram_all(df, value, bins)
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
     bounds = vals.groupBy(*groups).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
@@ -38,6 +40,27 @@ def histogram(df: DataFrame, value: str, groups: list[str], bins: int = 10) -> D
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
+def _histogram_all(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """One histogram over all rows: the two bounds are scalars, the bins a keyed join."""
+    vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+    b = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
+    spark = df.sparkSession
+    if b["lo"] is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
+    lo, hi = float(b["lo"]), float(b["hi"])
+    if lo == hi:
+        return vals.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(1).alias("bin"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.col("n").cast("bigint"))
+    width = (hi - lo) / bins
+    binned = (vals.select(F.least(F.lit(bins), (F.floor((F.col("_v") - lo) * bins / (hi - lo)) + 1).cast("int"))
+                          .alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    grid = grid.select("bin", (F.lit(lo) + (F.col("bin") - 1) * width).alias("lo"),
+                       F.when(F.col("bin") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("bin") * width).alias("hi"))
+    return (grid.join(binned, "bin", "left")
+            .select("bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
 def histogram_sql(source: str, value: str, groups: list[str], bins: int = 10) -> str:
     """DuckDB form of ``histogram`` over the rows of ``source`` (a table or CTE name)."""
     g = ", ".join(groups)

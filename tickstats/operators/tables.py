@@ -1,0 +1,24 @@
+"""Generic table helpers: ordering, previews and unions."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sort_table(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending sort with NULLs last; for exports and reports only, never before a join."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def preview(df: DataFrame, keys: list[str], n: int = 10, tail: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows in key order: a top-k, so Spark keeps only n rows per task."""
+    order = [F.col(k).desc_nulls_first() if tail else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*order).limit(n)
+
+
+def union_tables(dfs: list[DataFrame]) -> DataFrame:
+    """Bag union by column name (duplicates kept)."""
+    return reduce(DataFrame.unionByName, dfs)

@@ -25,13 +25,13 @@ def trade_file_rows(raw: DataFrame, mark: str = TRADE_FILE_MARK) -> DataFrame:
 
 def parse_ticks(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type the text fields; unparseable values become NULL. One row per input row."""
-    d = trade_date("date_text")
-    return raw.select(
+    dated = raw.withColumn("_trade_date", trade_date("date_text"))
+    return dated.select(
         *[F.col(c) for c in keep],
         F.col("product_name").alias("instrument"),
         maturity_date("maturity_text").alias("maturity"),
-        d.alias("trade_date"),
-        tick_timestamp(d, "time_text").alias("ts"),
+        F.col("_trade_date").alias("trade_date"),
+        tick_timestamp(F.col("_trade_date"), "time_text").alias("ts"),
         F.col("price").cast("double").alias("price"),
         F.col("quantity").cast("int").alias("quantity"),
     )

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tickstats import KEY
 from tickstats.functions.transforms import inverse_boxcox
 from tickstats.operators.additive import SUMMARY_SCHEMA, ModelSpec, fit_additive, score, summary_rows
-from tickstats.operators.features import feature_table, model_rows
 from tickstats.operators.histogram import histogram
 from tickstats.operators.splits import chronological_split, holdout
 from tickstats.plans.features import DEFAULT_SEED, FeatureInputs
