@@ -29,3 +29,15 @@ CASES = [
 def test_matches_duckdb(spark, job, sql, scale):
     d = data_dir(scale)
     assert_same(job(spark, d), sql, d, rel=1e-9, abs_=1e-9)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in (
+    "exclude_holidays", "malformed_tick_rows", "classify_markets", "daily_volume", "daily_volatility",
+    "combined_panel", "contract_list")]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_match_duckdb(spark, job, sql):
+    # The odd folder repeats rows and keys and carries NULLs in every nullable column.
+    d = data_dir("odd")
+    assert_same(job(spark, d), sql, d, rel=1e-9, abs_=1e-9)

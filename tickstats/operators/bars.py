@@ -11,6 +11,7 @@ that holds a large share of all ticks is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,17 +126,24 @@ def hourly_volume(ticks: DataFrame, hours: list[int] | None = None) -> DataFrame
 
     ``hours`` defaults to every hour that occurs among the ticks.
     """
-    hours = observed_hours(ticks) if hours is None else hours
-    dense = _dense_hours(hourly_stats(ticks), hours,
+    hourly = hourly_stats(ticks)
+    if hours is None:
+        # The hourly aggregate (at most 24 rows per contract-day) is kept so that
+        # listing the hours and building the grid read the ticks once.
+        hourly = hourly.persist(StorageLevel.MEMORY_AND_DISK)
+        hours = sorted(r[0] for r in hourly.select("hour").distinct().collect())
+    dense = _dense_hours(hourly, hours,
                          {"volume": ("volume", lambda c: F.coalesce(c, F.lit(0)).cast("bigint"))})
     return dense.select(*KEY, F.col("hour").cast("int").alias("hour"), "volume")
 
 
 def hourly_volatility(ticks: DataFrame, hours: list[int] | None = None) -> DataFrame:
     """Rounded price deviation per contract-day and hour; NULL under two prices."""
-    hours = observed_hours(ticks) if hours is None else hours
-    dense = _dense_hours(hourly_stats(ticks), hours,
-                         {"volatility": ("volatility", lambda c: c)})
+    hourly = hourly_stats(ticks)
+    if hours is None:
+        hourly = hourly.persist(StorageLevel.MEMORY_AND_DISK)
+        hours = sorted(r[0] for r in hourly.select("hour").distinct().collect())
+    dense = _dense_hours(hourly, hours, {"volatility": ("volatility", lambda c: c)})
     return dense.select(*KEY, F.col("hour").cast("int").alias("hour"), "volatility")
 
 
