@@ -30,10 +30,12 @@ def daily_correlation(hourly: DataFrame) -> DataFrame:
     with under two such hours or a constant side gets NULL, never an error.
     """
     complete = F.col("volatility").isNotNull()
+    y, x = F.when(complete, F.col("volatility")), F.when(complete, F.col("volume").cast("double"))
+    # Two distinct points correlate at exactly +1 or -1; floating sums may miss that by an ulp.
+    two = (F.regr_count(y, x) == 2) & (F.regr_sxx(y, x) > 0) & (F.regr_syy(y, x) > 0)
     return (hourly.groupBy(*KEY)
             .agg(F.count(F.when(complete, 1)).cast("int").alias("n_pairs"),
-                 pearson(F.when(complete, F.col("volatility")), F.when(complete, F.col("volume").cast("double")))
-                 .alias("correlation")))
+                 F.when(two, F.signum(F.regr_sxy(y, x))).otherwise(pearson(y, x)).alias("correlation")))
 
 
 def daily_correlation_zero_fill(hourly: DataFrame, hours: list[int] = HOURS) -> DataFrame:

@@ -57,7 +57,10 @@ cal AS (SELECT trade_date, CAST(row_number() OVER (ORDER BY trade_date) AS INT)
 d AS (SELECT instrument, maturity, trade_date, day_volume, {_VOL} AS day_volatility, day_index
       FROM d0 JOIN cal USING (trade_date)),
 c AS (SELECT instrument, maturity, trade_date, CAST(count(vol) AS INT) AS n_pairs,
-             regr_sxy(vol, volume) / nullif(sqrt(regr_sxx(vol, volume) * regr_syy(vol, volume)), 0) AS correlation
+             CASE WHEN regr_count(vol, volume) = 2 AND regr_sxx(vol, volume) > 0 AND regr_syy(vol, volume) > 0
+                  THEN sign(regr_sxy(vol, volume))
+                  ELSE regr_sxy(vol, volume) / nullif(sqrt(regr_sxx(vol, volume) * regr_syy(vol, volume)), 0)
+             END AS correlation
       FROM h GROUP BY ALL),
 mh AS (SELECT instrument, maturity, count(*) AS n_days FROM d GROUP BY ALL HAVING count(*) >= 30),
 q AS (SELECT instrument, maturity, quantile_cont(day_volume, 0.6) AS q_lo, quantile_cont(day_volume, 0.9) AS q_hi
