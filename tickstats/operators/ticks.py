@@ -78,7 +78,7 @@ def malformed_rows(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     """Trade-file rows with at least one problem, raw fields kept, one flag per problem.
 
     ``bad_instrument`` compares the ticker text exactly against the listed
-    instruments (a small reference table, broadcast).
+    instruments (a small lookup table, broadcast).
     """
     listed = instruments.select(F.col("instrument").alias("_listed")).distinct()
     rows = trade_file_rows(raw)
