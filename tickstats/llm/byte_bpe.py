@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tickstats.llm.word_hashes import text_slices
 from tickstats.sources.tables import read_table
@@ -175,8 +176,7 @@ def encode_texts(docs: DataFrame, text_column: str = "text", ids_column: str = "
                 yield pa.RecordBatch.from_arrays([column, *(c.slice(first, len(ids)) for c in batch.columns[1:])],
                                                  names=batch.schema.names)
 
-    schema = rows.schema
-    schema[ids_column].dataType = _type("array<int>")
+    schema = StructType([StructField(ids_column, ArrayType(IntegerType())), *rows.schema.fields[1:]])
     return rows.mapInArrow(encode, schema).select(ids_column, *(f"`{c}`" for c in rest))
 
 
@@ -195,12 +195,7 @@ def decode_ids(encoded: DataFrame, ids_column: str = "token_ids", bytes_column:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
                                              names=[*batch.schema.names, bytes_column])
 
-    return rows.mapInArrow(decode, rows.schema.add(bytes_column, "binary"))
-
-
-def _type(ddl: str):
-    from pyspark.sql.types import StructType
-    return StructType.fromDDL(f"x {ddl}")[0].dataType
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(bytes_column, BinaryType())]))
 
 
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
