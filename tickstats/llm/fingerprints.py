@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickstats.llm.word_hashes import mix, shingle_hashes, text_slices, word_hashes
 
@@ -98,7 +98,7 @@ def with_fingerprint(docs: DataFrame, text_column: str = "text", fingerprint_col
     return rows.mapInArrow(sign, StructType([*rows.schema.fields, StructField(fingerprint_column, StringType())]))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     """Estimated generalised Jaccard similarity of two fingerprints, from 0 to 1; null if either is null."""
     known = left.notna() & right.notna()
