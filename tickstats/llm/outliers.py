@@ -96,11 +96,11 @@ def _estimates(core: DataFrame) -> DataFrame:
     names = ["n", *(f"s{i}" for i in range(d)), *(f"s{i}_{j}" for i in range(d) for j in range(i + 1))]
     groups = core.groupBy("group_lang", "group_source").agg(*_sums())
     langs = groups.groupBy("group_lang").agg(*(F.sum(c).alias("l_" + c) for c in names))
-    whole = langs.agg(*(F.sum("l_" + c).alias("c_" + c) for c in names))
-    rows = groups.join(langs, "group_lang").join(F.broadcast(whole))
+    whole = langs.agg(*(F.sum("l_" + c).alias(c) for c in names)).first()
+    rows = groups.join(langs, "group_lang")
     lean = lambda own, up, up_n: own + up * (LEAN / up_n)
     for c in names:
-        rows = rows.withColumn("l_" + c, lean(F.col("l_" + c), F.col("c_" + c), F.col("c_n")))
+        rows = rows.withColumn("l_" + c, lean(F.col("l_" + c), F.lit(whole[c]), F.lit(whole["n"])))
     rows = rows.select("group_lang", "group_source", *(lean(F.col(c), F.col("l_" + c), F.col("l_n")).alias(c) for c in names))
     rows = rows.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(d)})
     cells = {}
