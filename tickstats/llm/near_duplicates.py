@@ -40,7 +40,7 @@ COORDINATES = 256
 BANDS, ROWS_PER_BAND = 32, 4
 SLACK = 0.1
 BLOCK = 2000
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS, BROADCAST_SHINGLES = 1_000_000, 4_000_000
 
 _TABLES: dict[int, np.ndarray] = {}
 
@@ -132,7 +132,7 @@ def _search(step: str, cutoff: float):
         a, b = [], []
         if (root != root[0]).any():
             sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(node), COORDINATES)
-            bands = np.stack([np.asarray(x, np.int64) for x in group["bands"].to_numpy()])
+            bands = np.stack([np.asarray(x, np.int64) for x in group["bands"].to_numpy()]) if step == "all" else None
             names, counts = np.unique(root, return_counts=True)
             largest = names[counts.argmax()]
             order = range(len(node)) if step == "forest" else np.flatnonzero(root != largest)
@@ -192,6 +192,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = (docs.join(sample, "id").select("node", "text").mapInArrow(_sets(shingle), "node long, shingles array<long>")
             .dropDuplicates(["node"]).checkpoint())
 
+    few = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES
+    if few:  # 32 MB at most; beyond that the sets are joined by shuffling
+        sets = F.broadcast(sets)
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
@@ -203,7 +207,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links, roots = None, near.select("node", F.col("node").alias("root"))
     for step, cutoff in (("forest", threshold + SLACK / 3), ("best", threshold - SLACK), ("all", threshold - SLACK)):
-        open_groups = (groups.join(members, "node").join(roots, "node", "left")
+        own = members if step == "all" else members.drop("bands")
+        open_groups = (groups.join(own, "node").join(roots, "node", "left")
                        .withColumn("root", F.coalesce("root", "node")))
         pairs = open_groups.groupBy("bucket", "lower", "upper").applyInArrow(_search(step, cutoff), "a long, b long")
         found = confirmed(pairs)
