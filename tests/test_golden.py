@@ -180,3 +180,31 @@ def test_capture_csv_round_trip(spark, scratch_dir):
     assert {t["source_file"] for t in ticks} == {"Trades_2016_05_31.csv"}
     zn = [t for t in ticks if t["instrument"] == "ZN"][0]
     assert zn["maturity"] == dt.date(2016, 9, 21) and zn["ts"] == dt.datetime(2016, 5, 31, 9, 59, 59)
+
+
+def test_constant_side_has_no_zero_filled_correlation(spark):
+    from tickstats.operators.correlation import daily_correlation_zero_fill
+
+    # thirteen equal volatilities, whose mean is off by one rounding step
+    rows = [("ES", "2016-12-16", "2016-05-02", hour, 10 + hour, 0.015) for hour in range(5, 18)]
+    hourly = (spark.createDataFrame(rows, "instrument string, maturity string, trade_date string, hour int, volume long, volatility double")
+              .selectExpr("instrument", "date(maturity) maturity", "date(trade_date) trade_date", "hour", "volume", "volatility"))
+    assert [r.correlation for r in daily_correlation_zero_fill(hourly).collect()] == [None]
+
+
+def test_text_patterns_admit_exactly_the_dates_that_exist(spark):
+    from datetime import date
+
+    from tickstats.functions.parse import maturity_date, trade_date
+
+    texts = [(y, m, d) for y in (1900, 2000, 2015, 2016) for m in range(0, 14) for d in range(0, 33)]
+    df = spark.createDataFrame([(f"{m}/{d}/{y}", f"{y}:{m:02}:{d:02}", i) for i, (y, m, d) in enumerate(texts)], "a string, b string, i int")
+
+    def real(y, m, d):
+        try:
+            return date(y, m, d)
+        except ValueError:
+            return None
+
+    for r in df.select("i", maturity_date("a").alias("a"), trade_date("b").alias("b")).collect():
+        assert r.a == r.b == real(*texts[r.i])

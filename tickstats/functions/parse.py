@@ -9,34 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes of the raw text fields.
-MATURITY_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"      # month/day/year, e.g. 9/16/2016
-TRADE_DATE_SHAPE = r"^\d{4}:\d{1,2}:\d{1,2}$"    # year:month:day, e.g. 2016:05:02
-CLOCK_SHAPE = r"^\d{2}:\d{2}:\d{2}$"             # HH:MM:SS once the 4-character suffix is cut
+# Accepted texts of the raw fields. Each pattern admits only dates and times that exist, so a row
+# filter can test the text alone and leave the parsing to the rows that pass.
+_MONTH_DAY = (r"(?:(?:0?[13578]|1[02]){0}(?:0?[1-9]|[12]\d|3[01])|(?:0?[469]|11){0}(?:0?[1-9]|[12]\d|30)"
+              r"|0?2{0}(?:0?[1-9]|1\d|2[0-8]))")
+_LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+MATURITY_TEXT = rf"^(?:{_MONTH_DAY.format('/')}/\d{{4}}|0?2/29/{_LEAP_YEAR})$"         # month/day/year, e.g. 9/16/2016
+TRADE_DATE_TEXT = rf"^(?:\d{{4}}:{_MONTH_DAY.format(':')}|{_LEAP_YEAR}:0?2:29)$"       # year:month:day, e.g. 2016:05:02
+CLOCK_TEXT = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?s:.{4})$"                          # HH:MM:SS and four more characters
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _valid_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d when it exists (month 1-12, day within the month), else NULL.
-
-    ``make_date`` only ever sees a valid first of month, and the day is added
-    as an offset, so nothing raises and everything stays in generated code.
-    """
-    first = F.make_date(y, F.when((m >= 1) & (m <= 12), m), F.lit(1))
-    ok = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(ok, F.date_add(first, d - 1))
-
-
 def maturity_date(text: Column | str) -> Column:
     """Contract expiry written ``month/day/year``; NULL unless it is a real date."""
     t = _col(text)
     m = F.substring_index(t, "/", 1).cast("int")
     d = F.substring_index(F.substring_index(t, "/", 2), "/", -1).cast("int")
     y = F.substring_index(t, "/", -1).cast("int")
-    return F.when(t.rlike(MATURITY_SHAPE), _valid_date(y, m, d))
+    return F.when(t.rlike(MATURITY_TEXT), F.make_date(y, m, d))
 
 
 def trade_date(text: Column | str) -> Column:
@@ -45,26 +38,17 @@ def trade_date(text: Column | str) -> Column:
     y = F.substring_index(t, ":", 1).cast("int")
     m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).cast("int")
     d = F.substring_index(t, ":", -1).cast("int")
-    return F.when(t.rlike(TRADE_DATE_SHAPE), _valid_date(y, m, d))
-
-
-def clock_text(time_text: Column | str) -> Column:
-    """The time of day with its last four characters (separator and milliseconds) cut off."""
-    t = _col(time_text)
-    return F.when(F.length(t) >= 4, t.substr(F.lit(1), F.length(t) - 4))
+    return F.when(t.rlike(TRADE_DATE_TEXT), F.make_date(y, m, d))
 
 
 def tick_timestamp(date: Column | str, time_text: Column | str) -> Column:
-    """Trade date plus the truncated clock time, as a zone-less timestamp.
+    """Trade date plus the clock time, as a zone-less timestamp.
 
-    The clock part must read ``HH:MM:SS`` with a valid hour, minute and second;
+    The text must read ``HH:MM:SS`` with a valid hour, minute and second, and
+    four more characters (separator and milliseconds), which are cut off;
     anything else, or a NULL date, gives NULL. Truncation never rounds.
     """
-    d = _col(date)
-    clock = clock_text(time_text)
-    hh = F.substring(clock, 1, 2).cast("int")
-    mm = F.substring(clock, 4, 2).cast("int")
-    ss = F.substring(clock, 7, 2).cast("int")
-    valid = clock.rlike(CLOCK_SHAPE) & (hh < 24) & (mm < 60) & (ss < 60)
-    return F.when(valid & d.isNotNull(),
-                  d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hh, mm, ss.cast("decimal(18,6)")))
+    d, t = _col(date), _col(time_text)
+    part = lambda at: F.substring(t, at, 2).cast("int")
+    return F.when(t.rlike(CLOCK_TEXT), d.cast("timestamp_ntz")
+                  + F.make_dt_interval(F.lit(0), part(1), part(4), part(7).cast("decimal(18,6)")))

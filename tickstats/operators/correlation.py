@@ -58,12 +58,13 @@ def daily_correlation_zero_fill(hourly: DataFrame, hours: list[int] = HOURS) ->
     arrays = grouped.select(*KEY, v.alias("v"), s.alias("s"))
     mv = F.aggregate("v", F.lit(0.0), lambda a, x: a + x) / n
     ms = F.aggregate("s", F.lit(0.0), lambda a, x: a + x) / n
-    centred = arrays.select(*KEY, F.transform("v", lambda x: x - mv).alias("dv"),
+    varies = (F.array_min("v") < F.array_max("v")) & (F.array_min("s") < F.array_max("s"))
+    centred = arrays.select(*KEY, varies.alias("varies"), F.transform("v", lambda x: x - mv).alias("dv"),
                             F.transform("s", lambda x: x - ms).alias("ds"))
     sxy = F.aggregate(F.arrays_zip("dv", "ds"), F.lit(0.0), lambda a, p: a + p["dv"] * p["ds"])
     sxx = F.aggregate("dv", F.lit(0.0), lambda a, x: a + x * x)
     syy = F.aggregate("ds", F.lit(0.0), lambda a, x: a + x * x)
-    return centred.select(*KEY, F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias("correlation"))
+    return centred.select(*KEY, F.when(F.col("varies") & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias("correlation"))
 
 
 def contract_days_count(daily: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.functions.parse import maturity_date, tick_timestamp, trade_date
+from tickstats.functions.parse import CLOCK_TEXT, MATURITY_TEXT, TRADE_DATE_TEXT, maturity_date, tick_timestamp, trade_date
 
 TRADE_FILE_MARK = "Trades"
 TICK_COLUMNS = ["instrument", "maturity", "trade_date", "ts", "price", "quantity"]
@@ -54,10 +54,13 @@ def usable_ticks(raw: DataFrame, holidays: DataFrame, keep: list[str] | tuple[st
     Trade files only; instrument, maturity, trade date and timestamp all known;
     holidays dropped. Price and quantity may still be NULL.
     """
-    parsed = parse_ticks(trade_file_rows(raw), keep)
-    complete = parsed.where(F.col("instrument").isNotNull() & F.col("maturity").isNotNull()
-                            & F.col("trade_date").isNotNull() & F.col("ts").isNotNull())
-    return exclude_holidays(complete, holidays)
+    # The patterns admit exactly the texts that parse. Testing the parsed columns instead would make
+    # Spark evaluate every parsing expression twice.
+    complete = trade_file_rows(raw).where(F.col("product_name").isNotNull() & F.col("maturity_text").rlike(MATURITY_TEXT)
+                                          & F.col("date_text").rlike(TRADE_DATE_TEXT) & F.col("time_text").rlike(CLOCK_TEXT))
+    parsed = parse_ticks(complete, keep)
+    days = holidays.select(F.col("holiday_date").alias("_holiday")).distinct()
+    return parsed.join(F.broadcast(days), F.col("trade_date") == F.col("_holiday"), "left_anti")
 
 
 def tick_summary(parsed: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -176,7 +176,8 @@ def _model_table(spark: SparkSession, fits) -> DataFrame:
     rows = []
     for f in fits:
         for gk, g in f.groups.items():
-            rows.append((f.spec.name, gk, g.n, g.edf_total, g.r2_adj, g.deviance_explained, g.score, g.scale,
+            numbers = (g.edf_total, g.r2_adj, g.deviance_explained, g.score, g.scale)
+            rows.append((f.spec.name, gk, int(g.n), *map(float, numbers),
                          [float(v) for lam in g.lambdas.values() for v in lam]))
     return spark.createDataFrame(rows, "model string, market string, n_train bigint, edf double, r2_adj double, "
                                        "deviance_explained double, score double, scale double, lambdas array<double>")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.markets import market_of
 from tickstats.operators import ticks as T
+from tickstats.session import new_run_dir
 from tickstats.sources import tables
 
 
@@ -29,8 +30,14 @@ TICK_SUMMARY_SQL = T.TICK_SUMMARY_SQL
 
 
 def malformed_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade-file rows with a missing or unparseable field or an unknown ticker."""
-    return T.malformed_rows(tables.trades(spark, data_dir), tables.instruments(spark, data_dir))
+    """Trade-file rows with a missing or unparseable field or an unknown ticker.
+
+    They are written to a quarantine folder of their own, apart from any
+    snapshot of the ticks, and returned from there.
+    """
+    folder = new_run_dir(spark, "malformed-ticks")
+    T.malformed_rows(tables.trades(spark, data_dir), tables.instruments(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 MALFORMED_TICK_ROWS_SQL = T.MALFORMED_ROWS_SQL

@@ -9,17 +9,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tickstats",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution, UTC time and the web UI off.
 
-    On a cluster pass ``master=None`` and let spark-submit decide; the shuffle
-    partition count is then a starting point that adaptive execution coalesces.
+    On a cluster pass ``master=None`` and let spark-submit decide. Without
+    ``shuffle_partitions`` the cluster's own setting stays.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "tickstats",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
