@@ -40,7 +40,7 @@ COORDINATES = 256
 BANDS, ROWS_PER_BAND = 32, 4
 SLACK = 0.1
 BLOCK = 2000
-BROADCAST_ROWS, BROADCAST_SHINGLES = 1_000_000, 4_000_000
+BROADCAST_ROWS, BROADCAST_SHINGLES = 1_000_000, 2_000_000
 
 _TABLES: dict[int, np.ndarray] = {}
 
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .dropDuplicates(["node"]).checkpoint())
 
     few = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES
-    if few:  # 32 MB at most; beyond that the sets are joined by shuffling
+    if few:  # 16 MB at most; beyond that the sets are joined by shuffling
         sets = F.broadcast(sets)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
