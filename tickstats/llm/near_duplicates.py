@@ -10,11 +10,12 @@ How it works:
 3. Bands of coordinates put similar sets into common buckets. Buckets with the
    same members are searched once, and large ones in pairs of bounded blocks.
 4. Inside a bucket the signature only orders and preselects pairs. A first
-   search returns a spanning forest, a second the best partners outside a
-   class's component, and the last every pair that could still link two
-   components. So a group of thousands of copies never yields all its pairs,
-   and yet no link between components is left out.
-5. Pairs count as links only if the full sets overlap enough.
+   search returns a spanning forest and a second the best partners outside a
+   class's component; both are confirmed on the full sets. The last search
+   fetches the sets of all classes that could still link two components and
+   compares them in place, returning only links. So a group of thousands of
+   copies never yields all its pairs, and yet no link between components is
+   left out.
 
 Two sets at the threshold of 0.8 meet in at least one of 32 bands of four
 coordinates with probability 1 - 5e-8. Their estimated similarity lies within
@@ -123,49 +124,89 @@ def _buckets(nodes: DataFrame) -> DataFrame:
                     F.greatest("block", "other").alias("upper")))
 
 
-def _search(step: str, cutoff: float):
-    """Pairs of a group whose estimated similarity reaches the cutoff, as far as the step asks for them."""
+def _sketches(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(group), COORDINATES)
+
+
+def _apart(group: pa.Table) -> np.ndarray:
+    """Whether a pair may be searched in this group: by row, the block it has to differ from, or -1 in a single block."""
+    across = group["upper"][0].as_py() != group["lower"][0].as_py()
+    return group["block"].to_numpy() if across else np.arange(len(group))
+
+
+def _forest(cutoff: float):
+    """Pairs that span every part of a group connected by estimated similarities of at least the cutoff."""
     def search(group: pa.Table) -> pa.Table:
-        node, root = group["node"].to_numpy(), group["root"].to_numpy()
-        block, band = group["block"].to_numpy(), int(group["band"][0].as_py())
-        across = int(group["upper"][0].as_py()) != int(group["lower"][0].as_py())
-        a, b = [], []
-        if (root != root[0]).any():
-            sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(node), COORDINATES)
-            bands = np.stack([np.asarray(x, np.int64) for x in group["bands"].to_numpy()]) if step == "all" else None
-            names, counts = np.unique(root, return_counts=True)
-            largest = names[counts.argmax()]
-            order = range(len(node)) if step == "forest" else np.flatnonzero(root != largest)
-            found, queue = np.zeros(len(node), bool), []
-            for start in order:
-                queue = [start]
-                if step == "forest":
-                    if found[start]:
-                        continue
-                    found[start] = True
-                while queue:
-                    i = queue.pop()
-                    alike = (sketch == sketch[i]).mean(1)
-                    good = (alike >= cutoff) & (root != root[i])
-                    if across:
-                        good &= block != block[i]
-                    if step == "forest":
-                        new = np.flatnonzero(good & ~found)
-                        found[new] = True
-                        queue.extend(new)
-                    else:
-                        new = np.flatnonzero(good)
-                        if step == "best":
-                            new = new[np.argsort(-alike[new], kind="stable")[:2]]
-                        else:  # each pair once: in its first common band, and from one side if both are searched
-                            new = new[(bands[new] == bands[i]).argmax(1) == band]
-                            new = new[(root[new] == largest) | (node[new] > node[i])]
-                    a.extend([node[i]] * len(new))
-                    b.extend(node[new])
+        node, sketch, block = group["node"].to_numpy(), _sketches(group), _apart(group)
+        a, b, found = [], [], np.zeros(len(group), bool)
+        for start in range(len(node)):
+            queue = [] if found[start] else [start]
+            found[start] = True
+            while queue:
+                i = queue.pop()
+                new = np.flatnonzero(((sketch == sketch[i]).mean(1) >= cutoff) & (block != block[i]) & ~found)
+                found[new] = True
+                queue.extend(new)
+                a.extend([node[i]] * len(new))
+                b.extend(node[new])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return search
 
 
+def _outside(group: pa.Table, cutoff: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row outside the group's largest component: the rows of other components at or above the cutoff, and how alike."""
+    root = group["root"].to_numpy()
+    names, counts = np.unique(root, return_counts=True)
+    if len(names) > 1:
+        sketch, block = _sketches(group), _apart(group)
+        for i in np.flatnonzero(root != names[counts.argmax()]):
+            alike = (sketch == sketch[i]).mean(1)
+            new = np.flatnonzero((alike >= cutoff) & (root != root[i]) & (block != block[i]))
+            yield i, new, alike[new]
+
+
+def _best(cutoff: float):
+    """The two likeliest partners outside its component of each row outside the largest one."""
+    def search(group: pa.Table) -> pa.Table:
+        node, pairs = group["node"].to_numpy(), []
+        for i, new, alike in _outside(group, cutoff):
+            pairs.extend((node[i], node[k]) for k in new[np.argsort(-alike, kind="stable")[:2]])
+        return pa.table({"a": pa.array([x for x, _ in pairs], pa.int64()), "b": pa.array([y for _, y in pairs], pa.int64())})
+    return search
+
+
+def _undecided(cutoff: float):
+    """The rows of a group that could still link two components."""
+    def search(group: pa.Table) -> pa.Table:
+        rows: set[int] = set()
+        for i, new, _ in _outside(group, cutoff):
+            if len(new):
+                rows.update((int(i), *new.tolist()))
+        return group.select(["bucket", "band", "node", "block", "lower", "upper"]).take(pa.array(sorted(rows), pa.int64()))
+    return search
+
+
+def _links(cutoff: float, percent: int):
+    """One confirmed link from each row to each other component, if there is any, by comparing all the full sets in question.
+
+    A pair is compared only in its first common band.
+    """
+    def search(group: pa.Table) -> pa.Table:
+        node, root, band = group["node"].to_numpy(), group["root"].to_numpy(), group["band"][0].as_py()
+        sets = [np.asarray(x, np.int64) for x in group["shingles"].to_numpy()]
+        bands, pairs = np.stack([np.asarray(x, np.int64) for x in group["bands"].to_numpy()]), []
+        for i, new, alike in _outside(group, cutoff):
+            linked = set()
+            for k in new[np.argsort(-alike, kind="stable")]:
+                if root[k] not in linked and (bands[k] == bands[i]).argmax() == band:
+                    common = len(np.intersect1d(sets[i], sets[k], assume_unique=True))
+                    if 100 * common >= percent * (len(sets[i]) + len(sets[k]) - common):
+                        linked.add(root[k])
+                        pairs.append((node[i], node[k]))
+        return pa.table({"a": pa.array([x for x, _ in pairs], pa.int64()), "b": pa.array([y for _, y in pairs], pa.int64())})
+    return search
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
                     threshold: float = 0.8) -> DataFrame:
     """One row per row of `docs`: id, `n_shingles`, `component_id`, `kept`.
@@ -205,15 +246,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("both"))
                 .where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b"))
 
-    links, roots = None, near.select("node", F.col("node").alias("root"))
-    for step, cutoff in (("forest", threshold + SLACK / 3), ("best", threshold - SLACK), ("all", threshold - SLACK)):
-        own = members if step == "all" else members.drop("bands")
-        open_groups = (groups.join(own, "node").join(roots, "node", "left")
-                       .withColumn("root", F.coalesce("root", "node")))
-        pairs = open_groups.groupBy("bucket", "lower", "upper").applyInArrow(_search(step, cutoff), "a long, b long")
-        found = confirmed(pairs)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        roots = connected_components(links)
+    def grouped(rows: DataFrame, roots: DataFrame):
+        return (rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).groupBy("bucket", "lower", "upper"))
+
+    pairs, low = "a long, b long", threshold - SLACK
+    sketched = groups.join(members.drop("bands"), "node")
+    links = confirmed(sketched.groupBy("bucket", "lower", "upper").applyInArrow(_forest(threshold + SLACK / 3), pairs)).checkpoint()
+    roots = connected_components(links)
+    links = links.unionByName(confirmed(grouped(sketched, roots).applyInArrow(_best(low), pairs))).checkpoint()
+    roots = connected_components(links)
+    open_rows = grouped(sketched, roots).applyInArrow(_undecided(low), groups.schema)
+    last = grouped(open_rows.join(members, "node").join(sets, "node"), roots).applyInArrow(_links(low, percent), pairs)
+    roots = connected_components(links.unionByName(last))
     named = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component_id"))
     return (named.join(least, "root", "left")
