@@ -41,3 +41,17 @@ def test_odd_rows_match_duckdb(spark, job, sql):
     # The odd folder repeats rows and keys and carries NULLs in every nullable column.
     d = data_dir("odd")
     assert_same(job(spark, d), sql, d, rel=1e-9, abs_=1e-9)
+
+
+def test_ties_round_up_in_groups_of_any_size(spark):
+    """Half of the prices lie 0.0125 above the mean and half below; with n - 1 in place of n, the deviation is
+    just above the tie. The moments are written down, as no test could hold that many ticks."""
+    from pyspark.sql import functions as F
+
+    from tickstats.functions.stats import PRICE_SCALE, rounded_sd_from_moments
+
+    low, high = 17_999_987_500 * PRICE_SCALE // 10 ** 6, 18_000_012_500 * PRICE_SCALE // 10 ** 6
+    rows = [(n, str(n // 2 * (low + high)), str(n // 2 * (low ** 2 + high ** 2))) for n in (10_000, 10 ** 9, 10 ** 12)]
+    moments = spark.createDataFrame(rows, "n long, s1 string, s2 string")
+    whole = [F.col(c).cast("decimal(38,0)") for c in ("s1", "s2")]
+    assert [r[0] for r in moments.select(rounded_sd_from_moments(F.col("n"), *whole)).collect()] == [0.013] * 3

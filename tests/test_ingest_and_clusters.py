@@ -21,20 +21,22 @@ def _raw(spark, scale="sf0.001"):
 def test_resume_after_stops_equals_one_run(spark):
     d, raw, _ = _raw(spark)
     out = tempfile.mkdtemp(prefix="resume-")
-    I.incremental_ingest(raw, out, files_per_batch=7, max_batches=1)
-    I.incremental_ingest(raw, out, files_per_batch=7, max_batches=3)
-    final = I.incremental_ingest(raw, out, files_per_batch=7)
+    I.incremental_ingest(raw, out, max_files=1)
+    I.incremental_ingest(raw, out, max_files=7)
+    final = I.incremental_ingest(raw, out)
     assert_same(final, I.RESUME_TICK_INGEST_SQL, d)
     # A further restart finds every file committed and adds nothing.
-    again = I.incremental_ingest(raw, out, files_per_batch=7)
+    again = I.incremental_ingest(raw, out)
     assert again.count() == final.count()
+    assert len(os.listdir(os.path.join(out, "snapshot"))) == 3
 
 
 def test_refresh_in_batches_equals_single_computation(spark):
     d, raw, hol = _raw(spark)
     out = tempfile.mkdtemp(prefix="refresh-")
-    I.merge_new_files(raw, hol, out, files_per_batch=11, max_batches=2)
-    final = I.merge_new_files(raw, hol, out, files_per_batch=5)
+    I.merge_new_files(raw, hol, out, max_files=20)
+    I.merge_new_files(raw, hol, out, max_files=1)
+    final = I.merge_new_files(raw, hol, out)
     assert_same(final, I.REFRESH_DAILY_BARS_SQL, d)
 
 

@@ -60,15 +60,14 @@ PRICE_SCALE = 10 ** 8
 
 def price_units(price: Column | str) -> Column:
     """The price as an exact integer number of 1e-8 units."""
-    return F.round(_col(price) * float(PRICE_SCALE)).cast("decimal(38,0)")
+    return F.round(_col(price) * float(PRICE_SCALE)).try_cast("decimal(38,0)")
 
 
 def exact_moment_aggs(price: Column | str = "price", prefix: str = "price") -> list[Column]:
     """``count``, exact sum and exact sum of squares of the scaled price.
 
-    The sums are decimals, so moments of hours merge into days exactly. On
-    overflow (groups of hundreds of millions of ticks) they become NULL and
-    callers fall back to floating point.
+    The sums are 38-digit decimals, so moments of hours merge into days exactly.
+    At a price of 20,000 they hold ten trillion ticks a group.
     """
     u = price_units(price)
     return [F.count(_col(price)).alias(f"{prefix}_n"),
@@ -83,42 +82,28 @@ def merge_moment_aggs(prefix: str = "price") -> list[Column]:
             F.try_sum(f"{prefix}_s2").alias(f"{prefix}_s2")]
 
 
-def _exact_numerator(n: Column, s1: Column, s2: Column) -> Column:
-    """``n * sum(u^2) - sum(u)^2 = n * M2`` in exact integer arithmetic (NULL on overflow)."""
-    nd = n.cast("decimal(38,0)")
-    return F.try_subtract(F.try_multiply(nd, s2), F.try_multiply(s1, s1))
-
-
-def sample_sd_from_moments(n: Column, s1: Column, s2: Column, fallback: Column | None = None) -> Column:
-    """Sample standard deviation from exact moments; ``fallback`` where they overflowed."""
-    num = _exact_numerator(n, s1, s2)
-    den = (n.cast("double") * (n - 1).cast("double"))
-    exact = F.sqrt(num.cast("double") / den) / float(PRICE_SCALE)
-    value = exact if fallback is None else F.coalesce(exact, fallback)
-    return F.when(n >= 2, value)
-
-
-def rounded_sd_from_moments(n: Column, s1: Column, s2: Column, fallback: Column | None = None,
-                            digits: int = 3) -> Column:
+def rounded_sd_from_moments(n: Column, s1: Column, s2: Column, digits: int = 3) -> Column:
     """Sample deviation rounded half away from zero to ``digits`` places, decided exactly.
 
-    The floating value picks the candidate ``k / 10^digits``; whether the true
-    value reaches the tie ``(k + 1/2) / 10^digits`` is then tested in integer
-    arithmetic (``n * M2 >= T^2 * n * (n - 1)``), so a deviation of exactly
-    0.0125 always becomes 0.013. Without exact moments it rounds the double.
+    Squares are taken around the whole part ``m`` of the mean, which keeps every
+    number below the sum of squares: with ``r = s1 - n * m`` and
+    ``c = sum((u - m)^2)``, the centred sum of squares is ``c - r^2 / n``. The
+    floating value picks the candidate ``k / 10^digits``; whether the true value
+    reaches the tie ``(k + 1/2) / 10^digits`` is then tested on integers, so a
+    deviation of exactly 0.0125 becomes 0.013 in groups of any size.
     """
-    sd = sample_sd_from_moments(n, s1, s2, fallback)
+    count = F.nullif(n, F.lit(0)).cast("decimal(38,0)")
+    m = F.call_function("div", s1, count).cast("decimal(38,0)")
+    r = s1 - count * m
+    c = s2 - F.try_multiply(m, s1 + r)
+    centred = c.cast("double") - r.cast("double") * r.cast("double") / n
     step = 10 ** digits
-    k = F.floor(sd * float(step))
-    # Tie threshold in price units: (k + 0.5) / step * PRICE_SCALE = (2k + 1) * PRICE_SCALE / (2 * step).
-    half_units = PRICE_SCALE // (2 * step)
-    t = ((k * 2 + 1) * half_units).cast("decimal(38,0)")
-    num = _exact_numerator(n, s1, s2)
-    den = (n * (n - 1)).cast("decimal(38,0)")
-    bound = F.try_multiply(F.try_multiply(t, t), den)
-    up = F.when(num.isNotNull() & bound.isNotNull(), num >= bound)
-    exact_round = (k + F.when(up, 1).otherwise(0)) / float(step)
-    return F.when(n >= 2, F.coalesce(F.when(up.isNotNull(), exact_round), F.round(sd, digits)))
+    k = F.floor(F.sqrt(F.greatest(F.lit(0.0), centred) / (n - 1)) / float(PRICE_SCALE) * float(step))
+    # The tie in price units: (k + 1/2) / step * PRICE_SCALE.
+    tie = ((k * 2 + 1) * (PRICE_SCALE // (2 * step))).cast("decimal(38,0)")
+    above = c - F.try_multiply(F.try_multiply(tie, tie), count - 1)
+    up = above >= F.call_function("div", r * r + count - 1, count)
+    return F.when(n >= 2, (k + up.cast("int")) / float(step))
 
 
 def rounded_sd_sql(n: str, s1: str, s2: str, digits: int = 3) -> str:

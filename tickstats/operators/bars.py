@@ -3,7 +3,7 @@
 Volume is the sum of quantities; volatility is the sample standard deviation
 of trade prices (of price levels, not returns), rounded half away from zero to
 three places. Both are built from one aggregate of the ticks per contract-day
-and hour that keeps the price moments (count, mean, centred sum of squares),
+and hour that keeps the price moments (count, exact sum and sum of squares),
 so daily figures are merged from at most 24 hourly rows instead of another
 pass over the ticks. Spark computes the aggregate in two phases, so a contract
 that holds a large share of all ticks is combined map-side before the shuffle.
@@ -17,81 +17,42 @@ from pyspark.sql import functions as F
 
 from tickstats import CONTRACT, KEY
 from tickstats.functions.calendar import hour_of
-from tickstats.functions.stats import (exact_moment_aggs, merge_moment_aggs, rounded_sd_from_moments,
-                                       sample_sd_from_moments)
+from tickstats.functions.stats import exact_moment_aggs, merge_moment_aggs, rounded_sd_from_moments
 
 HOURS = list(range(5, 18))   # the thirteen trading hours of the wide matrices, 05:00-17:59
 VOLATILITY_DIGITS = 3
 
 
-def round_volatility(c):
-    return F.round(c, VOLATILITY_DIGITS)
-
-
 def _tick_aggs() -> list:
     return [F.count(F.lit(1)).alias("tick_count"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("volume"),
-            *exact_moment_aggs("price"),
-            F.avg("price").alias("price_mean"),
-            (F.var_pop("price") * F.count("price")).alias("price_m2"),
-            F.stddev_samp("price").alias("_sd")]
+            *exact_moment_aggs("price")]
+
+
+def _merge_aggs() -> list:
+    return [F.sum("tick_count").alias("tick_count"), F.sum("volume").cast("bigint").alias("volume"),
+            *merge_moment_aggs("price")]
 
 
 def _with_volatility(df: DataFrame) -> DataFrame:
-    """Add ``price_sd`` (unrounded) and ``volatility`` (rounded exactly) from the moments."""
-    n, s1, s2 = F.col("price_n"), F.col("price_s1"), F.col("price_s2")
-    return (df.withColumn("price_sd", sample_sd_from_moments(n, s1, s2, F.col("_sd")))
-            .withColumn("volatility", rounded_sd_from_moments(n, s1, s2, F.col("_sd"), VOLATILITY_DIGITS))
-            .drop("_sd"))
+    """Add the rounded ``volatility`` from the exact price moments."""
+    return df.withColumn("volatility", rounded_sd_from_moments(
+        F.col("price_n"), F.col("price_s1"), F.col("price_s2"), VOLATILITY_DIGITS))
 
 
 def hourly_stats(ticks: DataFrame) -> DataFrame:
     """One row per contract-day and hour with ticks.
 
     Columns: ``tick_count``, ``volume`` (0 when every quantity is NULL), the
-    exact price moments ``price_n``, ``price_s1``, ``price_s2``, the floating
-    ``price_mean`` and ``price_m2`` (centred sum of squares, for groups too
-    large for exact sums), ``price_sd`` and the rounded ``volatility``.
+    exact price moments ``price_n``, ``price_s1``, ``price_s2`` and the rounded
+    ``volatility``.
     """
     return _with_volatility(ticks.groupBy(*KEY, hour_of("ts").alias("hour")).agg(*_tick_aggs()))
 
 
-def _merge_aggs() -> list:
-    """Aggregate expressions over hourly rows that feed ``_finish_merge``."""
-    return [F.sum("tick_count").alias("tick_count"),
-            F.sum("volume").cast("bigint").alias("volume"),
-            *merge_moment_aggs("price"),
-            F.collect_list(F.struct(F.col("price_n").alias("n"), F.col("price_mean").alias("mean"),
-                                    F.col("price_m2").alias("m2"))).alias("_parts")]
-
-
-def _finish_merge(merged: DataFrame) -> DataFrame:
-    """Daily moments from the gathered hourly parts.
-
-    The exact sums decide the value; the floating merge
-    ``M2 = sum(M2_h) + sum(n_h * (mean_h - mean)^2)`` (Chan, Golub and LeVeque)
-    is the fallback for groups whose exact sums overflow.
-    """
-    parts = F.filter(F.col("_parts"), lambda p: p["n"] > 0)
-    total = F.aggregate(parts, F.lit(0.0), lambda acc, p: acc + p["n"] * p["mean"])
-    merged = merged.withColumn("price_mean", F.try_divide(total, F.col("price_n").cast("double")))
-    m2 = F.aggregate(parts, F.lit(0.0),
-                     lambda acc, p: acc + p["m2"] + p["n"] * (p["mean"] - F.col("price_mean")) ** 2)
-    merged = (merged.withColumn("price_m2", F.when(F.col("price_n") > 0, m2))
-              .withColumn("_sd", F.when(F.col("price_n") >= 2,
-                                        F.sqrt(F.greatest(F.lit(0.0), F.col("price_m2"))
-                                               / (F.col("price_n") - 1))))
-              .drop("_parts"))
-    return _with_volatility(merged)
-
-
 def daily_from_hourly(hourly: DataFrame) -> DataFrame:
-    """Merge hourly rows into daily ones.
-
-    Counts and exact sums add up; each contract-day has at most 24 hourly
-    rows, so the gathered list of floating parts per group is bounded.
-    """
-    return _finish_merge(hourly.groupBy(*KEY).agg(*_merge_aggs()))
+    """Merge hourly rows into daily ones: counts, volumes and exact price sums add up."""
+    return _with_volatility(hourly.groupBy(*KEY).agg(*_merge_aggs()))
 
 
 def daily_stats(ticks: DataFrame) -> DataFrame:
@@ -99,9 +60,9 @@ def daily_stats(ticks: DataFrame) -> DataFrame:
     return _with_volatility(ticks.groupBy(*KEY).agg(*_tick_aggs()))
 
 
-def observed_hours(ticks: DataFrame) -> list[int]:
-    """Every hour of day that occurs among the ticks (at most 24 values)."""
-    return sorted(r[0] for r in ticks.select(hour_of("ts").alias("h")).distinct().collect())
+def observed_hours(hourly: DataFrame) -> list[int]:
+    """Every hour of day that occurs among the hourly bars (at most 24 values)."""
+    return sorted(r[0] for r in hourly.select("hour").distinct().collect())
 
 
 def _dense_hours(hourly: DataFrame, hours: list[int], value_cols: dict[str, object]) -> DataFrame:
@@ -131,7 +92,7 @@ def hourly_volume(ticks: DataFrame, hours: list[int] | None = None) -> DataFrame
         # The hourly aggregate (at most 24 rows per contract-day) is kept so that
         # listing the hours and building the grid read the ticks once.
         hourly = hourly.persist(StorageLevel.MEMORY_AND_DISK)
-        hours = sorted(r[0] for r in hourly.select("hour").distinct().collect())
+        hours = observed_hours(hourly)
     dense = _dense_hours(hourly, hours,
                          {"volume": ("volume", lambda c: F.coalesce(c, F.lit(0)).cast("bigint"))})
     return dense.select(*KEY, F.col("hour").cast("int").alias("hour"), "volume")
@@ -142,7 +103,7 @@ def hourly_volatility(ticks: DataFrame, hours: list[int] | None = None) -> DataF
     hourly = hourly_stats(ticks)
     if hours is None:
         hourly = hourly.persist(StorageLevel.MEMORY_AND_DISK)
-        hours = sorted(r[0] for r in hourly.select("hour").distinct().collect())
+        hours = observed_hours(hourly)
     dense = _dense_hours(hourly, hours, {"volatility": ("volatility", lambda c: c)})
     return dense.select(*KEY, F.col("hour").cast("int").alias("hour"), "volatility")
 
@@ -172,7 +133,7 @@ def wide_matrices(hourly: DataFrame, hours: list[int] = HOURS) -> DataFrame:
         *[F.max(F.when(F.col("hour") == h, F.col("volatility"))).alias(f"s{h:02d}")
           for h in hours],
         *_merge_aggs())
-    day = _finish_merge(wide)
+    day = _with_volatility(wide)
     return (day.withColumnRenamed("volume", "day_volume")
             .withColumnRenamed("volatility", "day_volatility"))
 

@@ -162,23 +162,21 @@ def correlation_trend(corr: DataFrame, daily: DataFrame, calendar: DataFrame,
                     "p_value"))
 
 
-def adjust_fdr(tests: DataFrame, p: str = "p_value") -> DataFrame:
+def adjust_fdr(tests: DataFrame, p: str = "p_value", by: tuple[str, ...] = ()) -> DataFrame:
     """Benjamini-Hochberg: rank the m contracts with a p-value, ``q = m p / rank``,
     ``adjusted_p`` = least q at that rank or later. Rows without a p-value keep NULLs.
+    ``by`` names columns whose every value is a family of tests of its own.
 
-    The two windows run over one row per tested contract, a table bounded by
-    the number of contracts, not by the ticks.
+    The windows run over one row per contract, a table bounded by the number of
+    contracts, not by the ticks.
     """
-    tested = tests.where(F.col(p).isNotNull())
-    ranked = tested.withColumn("p_rank", F.row_number().over(
-        Window.orderBy(F.col(p), F.col("instrument"), F.col("maturity"))).cast("int"))
-    m = F.count(F.lit(1)).over(Window.partitionBy())
-    ranked = ranked.withColumn("_q", m * F.col(p) / F.col("p_rank"))
-    later = Window.orderBy(F.desc("p_rank")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    adjusted = ranked.withColumn("adjusted_p", F.min("_q").over(later)).drop("_q")
-    untested = tests.where(F.col(p).isNull()).withColumn("p_rank", F.lit(None).cast("int")) \
-        .withColumn("adjusted_p", F.lit(None).cast("double"))
-    return adjusted.unionByName(untested)
+    known = F.col(p).isNotNull()
+    family = Window.partitionBy(*by)
+    rank = F.row_number().over(family.orderBy(F.col(p).asc_nulls_last(), "instrument", "maturity")).cast("int")
+    ranked = tests.withColumn("p_rank", F.when(known, rank))
+    ranked = ranked.withColumn("_q", F.count(p).over(family) * F.col(p) / F.col("p_rank"))
+    later = family.orderBy(F.desc_nulls_last("p_rank")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranked.withColumn("adjusted_p", F.when(known, F.min("_q").over(later))).drop("_q")
 
 
 def flag_significant(adjusted: DataFrame, alpha: float = 0.05, fdr: float = 0.2) -> DataFrame:

@@ -9,6 +9,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,13 @@ from tickstats.sources import tables
 
 
 class StudyInputs:
-    """Hourly bars, daily bars (with ``day_index``), the calendar and daily correlations."""
+    """Hourly bars, daily bars (with ``day_index``), the calendar and daily correlations.
+
+    The hourly bars, at most 24 rows a contract-day, are kept, so that each job reads the ticks once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.hourly = hourly_stats(load_usable_ticks(spark, data_dir))
+        self.hourly = hourly_stats(load_usable_ticks(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
         day = daily_from_hourly(self.hourly)
         self.calendar = trading_calendar(day)
         self.daily = attach_day_index(

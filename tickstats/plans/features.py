@@ -98,12 +98,14 @@ def build_bar_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Volume matrix, volatility matrix and feature table, exported as TSV named after the latest date.
 
     Drops holidays, audits that none survive and that every date has a day
-    index, writes the three exports under ``out_dir`` (a new folder under the
+    index, writes the three exports (the matrices with a column for every hour that
+    has ticks) under ``out_dir`` (a new folder under the
     cluster's shared directory when not given) and returns the feature table.
     """
     ticks = load_usable_ticks(spark, data_dir)
     hourly = B.hourly_stats(ticks).persist(StorageLevel.MEMORY_AND_DISK)
-    wide = B.wide_matrices(hourly).persist(StorageLevel.MEMORY_AND_DISK)
+    hours = B.observed_hours(hourly)
+    wide = B.wide_matrices(hourly, hours).persist(StorageLevel.MEMORY_AND_DISK)
     cal = trading_calendar(wide)
     features, _ = feature_table(wide.select(*KEY, "day_volume"), cal)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,8 +121,8 @@ def build_bar_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     out_dir = out_dir or new_run_dir(spark, "bar-tables")
     as_of = audit["as_of"]
-    vol_cols = KEY + [f"v{h:02d}" for h in B.HOURS] + ["day_volume"]
-    sd_cols = KEY + [f"s{h:02d}" for h in B.HOURS] + ["day_volatility"]
+    vol_cols = KEY + [f"v{h:02d}" for h in hours] + ["day_volume"]
+    sd_cols = KEY + [f"s{h:02d}" for h in hours] + ["day_volatility"]
     export_table(wide.select(*vol_cols), out_dir, "volume_matrix", as_of)
     export_table(wide.select(*sd_cols), out_dir, "volatility_matrix", as_of)
     export_table(features.select(*FEATURE_COLUMNS), out_dir, "features", as_of)

@@ -1,13 +1,13 @@
 """Ingesting capture files: full snapshots, resumable incremental ingest, and
 merging newly arrived files into stored daily bars.
 
-Incremental jobs take the trade files in arrival order (``received_at``,
-unknown last, ties by name) in batches. Every batch writes into a fresh
-folder of its own, ``batch=<n>/attempt=<id>``, and only then appends one row
-to a commit log. Readers keep the committed attempts only, so a run stopped
-at any point and restarted leaves exactly the rows of one uninterrupted run:
-a batch whose commit row is missing is simply written again under a new
-attempt, and nothing is ever deleted.
+A run of an incremental job takes the trade files that no earlier run has
+committed, in arrival order (``received_at``, unknown last, ties by name), and
+reads the ticks once. It writes into a fresh folder of its own,
+``batch=<n>/attempt=<id>``, and only then appends its files to a commit log.
+Readers keep the committed attempts only, so a run stopped at any point and
+restarted leaves exactly the rows of one uninterrupted run, and nothing is ever
+deleted. File names stay in Spark tables; the driver sees counts only.
 """
 
 from __future__ import annotations
@@ -15,18 +15,23 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tickstats import KEY
 from tickstats.functions.stats import exact_moment_aggs, merge_moment_aggs, rounded_sd_from_moments
 from tickstats.operators import ticks as T
-from tickstats.session import new_run_dir
+from tickstats.session import new_run_dir, store_dir
 from tickstats.sources import tables
 from tickstats.sources.files import read_snapshot, write_snapshot
 
 LOG_SCHEMA = "batch bigint, attempt string, file string"
+SNAPSHOT_SCHEMA = ("source_file string, instrument string, maturity date, trade_date date, ts timestamp_ntz, price double, "
+                   "quantity int")
+STATE_SCHEMA = ("instrument string, maturity date, trade_date date, tick_count bigint, volume bigint, price_n bigint, "
+                "price_s1 decimal(38,0), price_s2 decimal(38,0), last_file string")
 
 
 # ---------------------------------------------------------------- file lists
@@ -38,7 +43,6 @@ def trade_files(raw: DataFrame) -> DataFrame:
 
 def scan_trade_files(spark: SparkSession, data_dir: str, skip: int = 0) -> DataFrame:
     """Trade files in name order, the first ``skip`` left out, with position, rows and arrival time."""
-    from pyspark.sql import Window
     files = trade_files(tables.trades(spark, data_dir))
     ranked = files.withColumn("_pos", F.row_number().over(Window.orderBy("file_name")))
     return (ranked.where(F.col("_pos") > skip)
@@ -53,30 +57,45 @@ FROM (SELECT source_file AS file_name, count(*) AS n_rows, max(received_at) AS r
 """
 
 
-def arrival_order(raw: DataFrame) -> list[str]:
-    """Trade file names in arrival order: ``received_at``, unknown last, ties by name."""
-    files = trade_files(raw).orderBy(F.col("received_at").asc_nulls_last(), F.col("file_name"))
-    return [r["file_name"] for r in files.select("file_name").collect()]
-
-
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+def _read_log(spark: SparkSession, store: str) -> DataFrame:
+    """Committed files with their batch and attempt; empty before the first commit."""
     try:
-        return spark.read.schema(LOG_SCHEMA).json(log_path)
-    except AnalysisException:
+        return spark.read.schema(LOG_SCHEMA).json(os.path.join(store, "commits"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _commit(spark: SparkSession, log_path: str, batch: int, attempt: str, files: list[str]) -> None:
-    rows = [(batch, attempt, f) for f in files]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(log_path)
+def _committed(spark: SparkSession, store: str, folder: str, schema: str) -> DataFrame:
+    """Rows that committed attempts wrote to a folder of the store, with ``batch`` and ``attempt``."""
+    attempts = _read_log(spark, store).select("batch", "attempt").distinct()
+    if attempts.isEmpty():
+        return spark.createDataFrame([], f"{schema}, batch bigint, attempt string")
+    rows = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(os.path.join(store, folder))
+    return rows.join(attempts, ["batch", "attempt"], "left_semi")
+
+
+class NewFiles:
+    """The next files to take, their rows, and the batch that they will be committed as."""
+
+    def __init__(self, raw: DataFrame, store: str, max_files: int | None):
+        self.store, self.attempt = store, "a" + uuid.uuid4().hex[:12]
+        log = _read_log(raw.sparkSession, store)
+        files = trade_files(raw).join(log.select(F.col("file").alias("file_name")), "file_name", "left_anti")
+        if max_files is not None:
+            files = files.orderBy(F.col("received_at").asc_nulls_last(), "file_name").limit(max_files)
+        self.files = files.select("file_name").persist(StorageLevel.MEMORY_AND_DISK)
+        self.batch = log.agg(F.coalesce(F.max("batch"), F.lit(-1)) + 1).first()[0]
+        self.rows = raw.join(self.files, F.col("source_file") == F.col("file_name"), "left_semi")
 
+    def folder(self, name: str) -> str:
+        return os.path.join(self.store, name, f"batch={self.batch}", f"attempt={self.attempt}")
 
-def _committed(spark: SparkSession, log_path: str) -> tuple[set[str], int, list[tuple[int, str]]]:
-    log = _read_log(spark, log_path).collect()
-    files = {r["file"] for r in log}
-    batches = sorted({(r["batch"], r["attempt"]) for r in log})
-    next_batch = max((b for b, _ in batches), default=-1) + 1
-    return files, next_batch, batches
+    def commit(self) -> None:
+        """One log file, which appears whole or not at all."""
+        (self.files.select(F.lit(self.batch).alias("batch"), F.lit(self.attempt).alias("attempt"), F.col("file_name").alias("file"))
+         .coalesce(1).write.mode("append").json(os.path.join(self.store, "commits")))
 
 
 # ---------------------------------------------------------------- full snapshot
@@ -107,50 +126,22 @@ SELECT instrument, maturity, trade_date, ts, price, quantity FROM typed
 
 
 # ---------------------------------------------------------------- resumable ingest
-def incremental_ingest(raw: DataFrame, out_dir: str, files_per_batch: int = 16,
-                       max_batches: int | None = None) -> DataFrame:
-    """Append parsed trade files to ``out_dir/snapshot`` batch by batch, in arrival order.
+def incremental_ingest(raw: DataFrame, store: str, max_files: int | None = None) -> DataFrame:
+    """Append the parsed rows of new trade files to the store's snapshot and return all of it.
 
-    Resumes after the last committed batch; ``max_batches`` stops early (as
-    a stopped run would). Returns the committed snapshot with ``source_file``.
+    ``max_files`` bounds what one run takes; the next run goes on from there.
     """
-    spark = raw.sparkSession
-    log_path = os.path.join(out_dir, "commits")
-    snapshot = os.path.join(out_dir, "snapshot")
-    done, batch, _ = _committed(spark, log_path)
-    pending = [f for f in arrival_order(raw) if f not in done]
-    rows = T.trade_file_rows(raw)
-    written = 0
-    for start in range(0, len(pending), files_per_batch):
-        if max_batches is not None and written >= max_batches:
-            break
-        files = pending[start:start + files_per_batch]
-        attempt = "a" + uuid.uuid4().hex[:12]
-        part = T.parse_ticks(rows.where(F.col("source_file").isin(files)), keep=("source_file",))
-        target = os.path.join(snapshot, f"batch={batch}", f"attempt={attempt}")
-        write_snapshot(part, target, mode="errorifexists")
-        _commit(spark, log_path, batch, attempt, files)
-        batch += 1
-        written += 1
-    return committed_snapshot(spark, out_dir)
-
-
-def committed_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The snapshot rows of committed attempts only."""
-    log = _read_log(spark, os.path.join(out_dir, "commits")).select("batch", "attempt").distinct()
-    cols = ["source_file"] + T.TICK_COLUMNS
-    if not log.take(1):
-        return spark.createDataFrame([], "source_file string, instrument string, maturity date, trade_date date, "
-                                         "ts timestamp_ntz, price double, quantity int")
-    snap = spark.read.option("basePath", os.path.join(out_dir, "snapshot")).parquet(os.path.join(out_dir, "snapshot"))
-    return snap.join(F.broadcast(log), ["batch", "attempt"], "left_semi").select(*cols)
-
-
-def resume_tick_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       files_per_batch: int = 16) -> DataFrame:
-    """Incremental ingest of the trade files in arrival order, resumable after any file."""
-    raw = tables.trades(spark, data_dir)
-    return incremental_ingest(raw, out_dir or new_run_dir(spark, "resume-ingest"), files_per_batch)
+    new = NewFiles(raw, store, max_files)
+    if not new.files.isEmpty():
+        write_snapshot(T.parse_ticks(new.rows, keep=("source_file",)), new.folder("snapshot"), mode="errorifexists")
+        new.commit()
+    return _committed(raw.sparkSession, store, "snapshot", SNAPSHOT_SCHEMA).select("source_file", *T.TICK_COLUMNS)
+
+
+def resume_tick_ingest(spark: SparkSession, data_dir: str, store: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Incremental ingest of the trade files in arrival order; a further run takes only what is new."""
+    return incremental_ingest(tables.trades(spark, data_dir), store or store_dir(spark, "tick-snapshot", data_dir), max_files)
 
 
 RESUME_TICK_INGEST_SQL = "WITH " + T.PARSED_TICKS_SQL + """
@@ -159,90 +150,52 @@ SELECT source_file, instrument, maturity, trade_date, ts, price, quantity FROM t
 
 
 # ---------------------------------------------------------------- stored daily bars
-STATE_COLUMNS = KEY + ["tick_count", "volume", "price_n", "price_s1", "price_s2", "price_mean", "price_m2",
-                       "last_file"]
-
-
-def _batch_state(ticks: DataFrame) -> DataFrame:
-    """Mergeable bar state of one batch's ticks per contract-day."""
+def _bar_state(ticks: DataFrame) -> DataFrame:
+    """Mergeable bars per contract-day: counts, volume and exact price sums."""
     return ticks.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("tick_count"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("volume"),
-        *exact_moment_aggs("price"), F.avg("price").alias("price_mean"),
-        (F.var_pop("price") * F.count("price")).alias("price_m2"), F.max("source_file").alias("last_file"))
+        *exact_moment_aggs("price"), F.max("source_file").alias("last_file"))
 
 
-def _merge_states(a: DataFrame) -> DataFrame:
-    """Merge state rows of the same contract-day: counts and exact sums add; the floating
-    moments merge pairwise as a fallback for sums too large to be exact."""
-    merged = a.groupBy(*KEY).agg(
+def _merge_states(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*KEY).agg(
         F.sum("tick_count").alias("tick_count"), F.sum("volume").cast("bigint").alias("volume"),
-        *merge_moment_aggs("price"), F.max("last_file").alias("last_file"),
-        F.collect_list(F.struct(F.col("price_n").alias("n"), F.col("price_mean").alias("mean"),
-                                F.col("price_m2").alias("m2"))).alias("_parts"))
-    parts = F.filter(F.col("_parts"), lambda p: p["n"] > 0)
-    total = F.aggregate(parts, F.lit(0.0), lambda acc, p: acc + p["n"] * p["mean"])
-    merged = merged.withColumn("price_mean", F.try_divide(total, F.col("price_n").cast("double")))
-    m2 = F.aggregate(parts, F.lit(0.0),
-                     lambda acc, p: acc + p["m2"] + p["n"] * (p["mean"] - F.col("price_mean")) ** 2)
-    return merged.withColumn("price_m2", F.when(F.col("price_n") > 0, m2)).select(*STATE_COLUMNS)
-
-
-def merge_new_files(raw: DataFrame, holidays: DataFrame, out_dir: str, files_per_batch: int = 16,
-                    max_batches: int | None = None) -> DataFrame:
-    """Upsert bars of newly arrived files into the stored table, batch by batch.
-
-    Each batch aggregates only its own files, merges those partial bars with
-    the stored rows of the same contract-days (late ticks update their own
-    day), writes the next version of the table and commits it with the list of
-    merged files; a restart continues after the last committed batch.
+        *merge_moment_aggs("price"), F.max("last_file").alias("last_file"))
+
+
+def _current_state(spark: SparkSession, store: str, dates: list | None = None) -> DataFrame:
+    """Stored bars: of each trade date, the rows of the last batch that touched it."""
+    rows = _committed(spark, store, "bars", STATE_SCHEMA)
+    if dates is not None:
+        rows = rows.where(F.col("trade_date").isin(dates))
+    last = rows.groupBy("trade_date").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["trade_date", "batch"], "left_semi").drop("batch", "attempt")
+
+
+def merge_new_files(raw: DataFrame, holidays: DataFrame, store: str, max_files: int | None = None) -> DataFrame:
+    """Upsert the bars of newly arrived files into the stored table and return the table.
+
+    Only trade dates with new ticks are read from the store and written again,
+    so late ticks update their own day and other days stay as they are.
     """
     spark = raw.sparkSession
-    log_path = os.path.join(out_dir, "commits")
-    done, batch, batches = _committed(spark, log_path)
-    pending = [f for f in arrival_order(raw) if f not in done]
-    current = _version_path(out_dir, batches[-1]) if batches else None
-    written = 0
-    for start in range(0, len(pending), files_per_batch):
-        if max_batches is not None and written >= max_batches:
-            break
-        files = pending[start:start + files_per_batch]
-        attempt = "a" + uuid.uuid4().hex[:12]
-        ticks = T.usable_ticks(raw.where(F.col("source_file").isin(files)), holidays, keep=("source_file",))
-        new = _batch_state(ticks)
-        if current:
-            new = _merge_states(spark.read.parquet(current).select(*STATE_COLUMNS).unionByName(new))
-        target = _version_path(out_dir, (batch, attempt))
-        new.write.mode("errorifexists").partitionBy("trade_date").parquet(target)
-        _commit(spark, log_path, batch, attempt, files)
-        current = target
-        batch += 1
-        written += 1
-    return stored_bars(spark, current)
-
-
-def _version_path(out_dir: str, version: tuple[int, str]) -> str:
-    return os.path.join(out_dir, "bars", f"version={version[0]:06d}-{version[1]}")
-
-
-def stored_bars(spark: SparkSession, path: str | None) -> DataFrame:
-    """The stored daily bars: tick count, volume, rounded volatility and the last contributing file."""
-    if path is None:
-        return spark.createDataFrame([], "instrument string, maturity date, trade_date date, tick_count bigint, "
-                                         "day_volume bigint, day_volatility double, last_file string")
-    s = spark.read.parquet(path)
+    new = NewFiles(raw, store, max_files)
+    if not new.files.isEmpty():
+        fresh = _bar_state(T.usable_ticks(new.rows, holidays, keep=("source_file",))).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [r[0] for r in fresh.select("trade_date").distinct().collect()]   # at most one per calendar day
+        merged = _merge_states(_current_state(spark, store, touched).unionByName(fresh))
+        merged.write.mode("errorifexists").partitionBy("trade_date").parquet(new.folder("bars"))
+        new.commit()
     n, s1, s2 = F.col("price_n"), F.col("price_s1"), F.col("price_s2")
-    fallback = F.when(n >= 2, F.sqrt(F.greatest(F.lit(0.0), F.col("price_m2")) / (n - 1)))
-    return s.select(*KEY, F.col("tick_count").cast("bigint").alias("tick_count"),
-                    F.col("volume").cast("bigint").alias("day_volume"),
-                    rounded_sd_from_moments(n, s1, s2, fallback).alias("day_volatility"), "last_file")
-
-
-def refresh_daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       files_per_batch: int = 16) -> DataFrame:
-    """Daily bars kept current by merging capture files in arrival order into a stored table."""
-    raw = tables.trades(spark, data_dir)
-    return merge_new_files(raw, tables.holidays(spark, data_dir), out_dir or new_run_dir(spark, "daily-bars"),
-                           files_per_batch)
+    return _current_state(spark, store).select(
+        *KEY, "tick_count", F.col("volume").alias("day_volume"),
+        rounded_sd_from_moments(n, s1, s2).alias("day_volatility"), "last_file")
+
+
+def refresh_daily_bars(spark: SparkSession, data_dir: str, store: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Daily bars kept current by merging newly arrived capture files into a stored table."""
+    return merge_new_files(tables.trades(spark, data_dir), tables.holidays(spark, data_dir),
+                           store or store_dir(spark, "daily-bars", data_dir), max_files)
 
 
 def refresh_daily_bars_sql() -> str:

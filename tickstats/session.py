@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -56,3 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared directory for one run of ``name``."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def store_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of ``name`` for the tables of ``data_dir``: each run finds what earlier ones stored."""
+    return os.path.join(shared_dir(spark), f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")

@@ -45,12 +45,12 @@ def hourly_bar_updates(raw: DataFrame, holiday_dates: list[dt.date], lateness: s
             .groupBy(F.window("event_time", "1 hour").alias("w"), "instrument", "maturity")
             .agg(F.count(F.lit(1)).alias("tick_count"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("volume"),
-                 *exact_moment_aggs("price"), F.stddev_samp("price").alias("_sd"),
+                 *exact_moment_aggs("price"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     start = F.col("w.start").cast("timestamp_ntz")
     return bars.select("instrument", "maturity", F.to_date(start).alias("trade_date"),
                        F.hour(start).cast("int").alias("hour"), "tick_count", "volume", "price_n", "price_s1",
-                       "price_s2", "_sd", "first_ts", "last_ts")
+                       "price_s2", "first_ts", "last_ts")
 
 
 def run_hourly_bars(spark: SparkSession, landing: str, schema, holiday_dates: list[dt.date], checkpoint: str,
@@ -73,11 +73,11 @@ def current_bars(spark: SparkSession, sink: str) -> DataFrame:
     """The latest version of every bar in the sink, with its rounded volatility."""
     updates = spark.read.option("basePath", sink).parquet(sink)
     latest = (updates.groupBy(*BAR_KEY)
-              .agg(F.max_by(F.struct("tick_count", "volume", "price_n", "price_s1", "price_s2", "_sd",
+              .agg(F.max_by(F.struct("tick_count", "volume", "price_n", "price_s1", "price_s2",
                                      "first_ts", "last_ts"), F.struct("batch_id", "attempt")).alias("b"))
               .select(*BAR_KEY, "b.*"))
     n, s1, s2 = F.col("price_n"), F.col("price_s1"), F.col("price_s2")
     return latest.select(*BAR_KEY, "tick_count", "volume",
-                         rounded_sd_from_moments(n, s1, s2, F.col("_sd")).alias("volatility"),
+                         rounded_sd_from_moments(n, s1, s2).alias("volatility"),
                          F.col("first_ts").cast("timestamp_ntz").alias("first_ts"),
                          F.col("last_ts").cast("timestamp_ntz").alias("last_ts"))
