@@ -49,6 +49,7 @@ class ModelSpec:
     response: str
     smooths: tuple[str, ...]
     factors: tuple[str, ...] = ()
+    linear: tuple[str, ...] = ()   # covariates with one unpenalized slope
     group_by: str | None = None
     k: int = 10
     basis: str = "cr"          # "cr": cubic regression spline, "ps": P-spline
@@ -117,8 +118,6 @@ def ps_basis(x: np.ndarray, knots: np.ndarray, degree: int = 3) -> np.ndarray:
     B = np.zeros((len(x), m))
     for i in range(m):
         B[:, i] = (x >= t[i]) & (x < t[i + 1])
-    # The right end of the range belongs to the last interval inside it.
-    B[x == t[len(t) - degree - 1], len(t) - degree - 2] = 1.0
     for d in range(1, degree + 1):
         nb = np.zeros((len(x), m - d))
         for i in range(m - d):
@@ -152,7 +151,8 @@ class GroupLayout:
         cols = [("(Intercept)", "(Intercept)")]
         for f in spec.factors:
             cols += [(f, f"{f}{lv}") for lv in self.levels[f][1:]]
-        for s in spec.smooths:
+        cols += [(x, x) for x in spec.linear]
+        for s in self.knots:
             cols += [(f"s({s})", f"s({s}).{i + 1}") for i in range(self.width(s))]
         return cols
 
@@ -181,7 +181,8 @@ class GroupLayout:
             ok &= known
             blocks.append(np.column_stack([(vals == level).astype(float) for level in lv[1:]])
                           if len(lv) > 1 else np.zeros((n, 0)))
-        for s in spec.smooths:
+        blocks += [pdf[x].to_numpy(dtype=float)[:, None] for x in spec.linear]
+        for s in self.knots:
             x = pdf[s].to_numpy(dtype=float)
             blocks.append(self.smooth_basis(s, x))
         return np.hstack(blocks), ok
@@ -196,38 +197,30 @@ def model_layouts(train: DataFrame, spec: ModelSpec) -> dict[str, GroupLayout]:
     """Knots of every smooth and levels of every factor, per group.
 
     Cubic regression knots are the quantiles at 0, 1/(k-1), ..., 1 of the
-    distinct training values (fewer knots when there are fewer distinct
-    values); P-spline knots are an even grid over the training range. Each
+    distinct training values; P-spline knots are an even grid over the training
+    range. A covariate with a single value in a group has no smooth there. Each
     result is at most k numbers or one entry per factor level.
     """
     g = _group_col(spec).alias("_g")
     out: dict[str, dict] = {}
     for s in spec.smooths:
-        vals = train.select(g, F.col(s).cast("double").alias("_x")).where(F.col("_x").isNotNull()).distinct()
-        probs = [i / (spec.k - 1) for i in range(spec.k)]
-        stats = vals.groupBy("_g").agg(F.percentile("_x", F.array(*[F.lit(p) for p in probs])).alias("q"),
-                                       F.count(F.lit(1)).alias("nd"), F.min("_x").alias("lo"),
-                                       F.max("_x").alias("hi"))
+        vals = train.select(g, F.col(s).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+        if spec.basis == "cr":
+            vals = vals.distinct()
+        probs = F.array(*[F.lit(i / (spec.k - 1)) for i in range(spec.k)])
+        quantiles = [F.percentile("_x", probs).alias("q")] if spec.basis == "cr" else []
+        stats = vals.groupBy("_g").agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"), *quantiles)
         for r in stats.collect():
             entry = out.setdefault(r["_g"], {"knots": {}, "levels": {}})
-            if spec.basis == "cr":
-                kk = min(spec.k, int(r["nd"]))
-                if kk < spec.k:
-                    qs = [i / (kk - 1) for i in range(kk)] if kk > 1 else [0.0]
-                    sub = vals.where(F.col("_g") == r["_g"]).agg(
-                        F.percentile("_x", F.array(*[F.lit(p) for p in qs]))).first()[0]
-                    entry["knots"][s] = np.array(sub, dtype=float)
-                else:
-                    entry["knots"][s] = np.array(r["q"], dtype=float)
-            else:
-                entry["knots"][s] = ps_knots(r["lo"], r["hi"], spec.k)
+            if r["lo"] < r["hi"]:
+                entry["knots"][s] = np.array(r["q"]) if spec.basis == "cr" else ps_knots(r["lo"], r["hi"], spec.k)
     for f in spec.factors:
         lv = (train.select(g, F.col(f).alias("_l")).where(F.col("_l").isNotNull()).distinct()
               .groupBy("_g").agg(F.array_sort(F.collect_list("_l")).alias("lv")))
         for r in lv.collect():
             out.setdefault(r["_g"], {"knots": {}, "levels": {}})["levels"][f] = list(r["lv"])
     return {gk: GroupLayout(v["knots"], v["levels"], spec.basis) for gk, v in out.items()
-            if all(s in v["knots"] for s in spec.smooths) and len(v["knots"]) == len(spec.smooths)}
+            if all(f in v["levels"] for f in spec.factors)}
 
 
 # ---------------------------------------------------------------- pass 2: Gram sums
@@ -237,10 +230,10 @@ def gram_sums(train: DataFrame, spec: ModelSpec, layouts: dict[str, GroupLayout]
     Each partition accumulates its own sums over all its batches and emits
     them once as (group, index, value) rows, which Spark adds up per key.
     """
-    cols = [spec.response, *spec.smooths, *spec.factors]
+    cols = [spec.response, *spec.smooths, *spec.linear, *spec.factors]
     rows = train.select(_group_col(spec).alias("_g"), *[F.col(c) for c in cols]).where(
         F.col(spec.response).isNotNull())
-    for s in spec.smooths:
+    for s in spec.smooths + spec.linear:
         rows = rows.where(F.col(s).isNotNull())
 
     def partial(batches):
@@ -337,34 +330,25 @@ def _independent(G: np.ndarray, cand: list[int], tol: float = 1e-9) -> list[int]
     return kept
 
 
-def _nelder_mead(f, x0: np.ndarray, step: float = 2.0, iters: int = 400, tol: float = 1e-7) -> np.ndarray:
-    n = len(x0)
-    pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centre = np.mean(pts[:-1], axis=0)
-        xr = centre + (centre - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centre + 2 * (centre - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centre + 0.5 * (pts[-1] - centre)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
+def _pattern_search(f, x: np.ndarray, step: float = 4.0, smallest: float = 0.02, bound: float = 25.0) -> np.ndarray:
+    """A minimum of ``f`` within ``bound``, found by moves along one coordinate whose step halves when none helps.
+
+    Every move lowers ``f`` and each step size has finitely many points, so the
+    search always ends by converging.
+    """
+    best = f(x)
+    while step >= smallest:
+        moved = False
+        for i in range(len(x)):
+            for way in (step, -step):
+                trial = x.copy()
+                trial[i] = np.clip(x[i] + way, -bound, bound)
+                value = f(trial)
+                if value < best - 1e-10 * abs(best):
+                    x, best, moved = trial, value, True
+                    break
+        step = step if moved else step / 2
+    return x
 
 
 def solve_group(spec: ModelSpec, group: str, layout: GroupLayout, sums: dict) -> FittedGroup:
@@ -372,11 +356,11 @@ def solve_group(spec: ModelSpec, group: str, layout: GroupLayout, sums: dict) ->
     cols = layout.columns(spec)
     G_raw, r_raw, yy, n = sums["G"], sums["r"], sums["yy"], sums["n"]
     p_raw = len(cols)
-    n_par = 1 + sum(len(layout.levels[f]) - 1 for f in spec.factors)
+    n_par = 1 + sum(len(layout.levels[f]) - 1 for f in spec.factors) + len(spec.linear)
     # Absorb the sum-to-zero constraint of each smooth: raw columns -> constrained ones via T.
     blocks, pens, start = [], [], n_par
     T_cols = [np.eye(p_raw)[:, :n_par]]
-    for s in spec.smooths:
+    for s in layout.knots:
         w = layout.width(s)
         c = G_raw[0, start:start + w]           # column sums of the smooth's basis over training rows
         Z = _null_space(c)
@@ -399,20 +383,22 @@ def solve_group(spec: ModelSpec, group: str, layout: GroupLayout, sums: dict) ->
     pk = len(keep)
     normG = np.linalg.norm(Gk)
     penalties: list[tuple[str, np.ndarray]] = []
+    ranks: list[int] = []
     off = len(keep_par)
     for (s, S), w in zip(pens, blocks):
         full = np.zeros((pk, pk))
         full[off:off + w, off:off + w] = S
         full *= normG / max(np.linalg.norm(full), 1e-300)
         penalties.append((s, full))
-        if spec.select:
-            ev, U = np.linalg.eigh(S)
-            null = U[:, ev < ev.max() * 1e-8]
-            if null.shape[1]:
-                N = np.zeros((pk, pk))
-                N[off:off + w, off:off + w] = null @ null.T
-                N *= normG / max(np.linalg.norm(N), 1e-300)
-                penalties.append((s, N))
+        ev, U = np.linalg.eigh(S)
+        null = U[:, ev < ev.max() * 1e-8]
+        ranks.append(w - null.shape[1])
+        if spec.select and null.shape[1]:
+            ranks.append(null.shape[1])
+            N = np.zeros((pk, pk))
+            N[off:off + w, off:off + w] = null @ null.T
+            N *= normG / max(np.linalg.norm(N), 1e-300)
+            penalties.append((s, N))
         off += w
     tss = yy - (rk[0] ** 2) / n if n else 0.0   # the intercept column is first: r[0] = sum(y)
 
@@ -435,18 +421,15 @@ def solve_group(spec: ModelSpec, group: str, layout: GroupLayout, sums: dict) ->
     def criterion(rho):
         P, Ainv, b, rss, edf, logdetA, _ = fit(rho)
         if spec.method == "REML":
-            ev = np.linalg.eigvalsh(P)
-            pos = ev[ev > ev.max() * 1e-10] if ev.size and ev.max() > 0 else np.array([])
-            mp = pk - len(pos)
-            return (n - mp) * np.log(rss + b @ P @ b) + logdetA - np.sum(np.log(pos))
+            # The penalties act on separate subspaces, so the log determinant of their sum is linear in rho.
+            return (n - pk + sum(ranks)) * np.log(rss + b @ P @ b) + logdetA - np.dot(ranks, rho)
         return n * rss / max(n - edf, 1e-8) ** 2
 
     m = len(penalties)
     rho = np.zeros(m)
     if m:
         best = min((np.full(m, float(v)) for v in (-6.0, -2.0, 2.0, 6.0)), key=criterion)
-        rho = _nelder_mead(lambda z: criterion(np.clip(z, -25, 25)), best)
-        rho = np.clip(rho, -25, 25)
+        rho = _pattern_search(criterion, best)
     P, Ainv, b, rss, edf, _, Fmat = fit(rho)
     scale = rss / max(n - edf, 1e-8)
     beta_c = np.zeros(p)
@@ -489,14 +472,14 @@ def fit_additive(train: DataFrame, spec: ModelSpec) -> FittedModel:
 # ---------------------------------------------------------------- scoring
 def score(model: FittedModel, rows: DataFrame, keep: list[str], terms: tuple[str, ...] = (),
           out: str = "predicted") -> DataFrame:
-    """Add ``out`` (fitted value) and one ``effect_<term>`` column per smooth term asked.
+    """Add ``out`` (fitted value) and one ``effect_<term>`` column per smooth or linear term asked.
 
     Rows whose group was not fitted, or with a factor level unseen in their
     group's training rows, get NULL.
     """
     spec = model.spec
     fitted = {gk: (g.layout, g.beta, g.columns) for gk, g in model.groups.items()}
-    needed = list(dict.fromkeys([*keep, *spec.smooths, *spec.factors] + ([spec.group_by] if spec.group_by else [])))
+    needed = list(dict.fromkeys([*keep, *spec.smooths, *spec.linear, *spec.factors] + ([spec.group_by] if spec.group_by else [])))
     src = rows.select(*[F.col(c) for c in needed], _group_col(spec).alias("_g"))
     out_fields = [f for f in rows.select(*keep).schema.fields]
     schema = T.StructType(out_fields + [T.StructField(out, T.DoubleType())]
@@ -513,14 +496,14 @@ def score(model: FittedModel, rows: DataFrame, keep: list[str], terms: tuple[str
                 lay, beta, cols = fitted[gk]
                 part = pdf.loc[idx]
                 valid = np.ones(len(part), dtype=bool)
-                for s in spec.smooths:
+                for s in spec.smooths + spec.linear:
                     valid &= part[s].notna().to_numpy()
-                X, ok = lay.design(spec, part.fillna({s: 0.0 for s in spec.smooths}))
+                X, ok = lay.design(spec, part.fillna({s: 0.0 for s in spec.smooths + spec.linear}))
                 ok &= valid
                 pos = pdf.index.get_indexer(idx)
                 pred[pos[ok]] = (X @ beta)[ok]
                 for t in terms:
-                    sel = np.array([term == f"s({t})" for term, _ in cols])
+                    sel = np.array([term in (f"s({t})", t) for term, _ in cols])
                     effects[t][pos[ok]] = (X[:, sel] @ beta[sel])[ok]
             res[out] = pred
             for t in terms:

@@ -103,6 +103,29 @@ def malformed_rows(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     return flagged.where(any_flag)
 
 
+def repair_rows(raw: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each distinct trade-file row with its raw fields, the typed ones, ``readable`` and ``repaired``.
+
+    A ticker stands for the listed instrument that it equals, or else for the
+    first that it equals when case and surrounding white space are ignored.
+    Maturities may also read ``yyyy-mm-dd``, and times may lack milliseconds.
+    """
+    plain = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    listed = instruments.groupBy(plain("instrument").alias("_plain")).agg(F.array_sort(F.collect_set("instrument")).alias("_listed"))
+    rows = trade_file_rows(raw).distinct().join(F.broadcast(listed), plain("product_name") == F.col("_plain"), "left")
+    ticker = F.when(F.array_contains("_listed", F.col("product_name")), F.col("product_name")).otherwise(F.get("_listed", F.lit(0)))
+    iso, short = F.col("maturity_text").rlike(r"^\d+-\d+-\d+$"), F.length("time_text") == 8
+    typed = (rows.withColumn("instrument", ticker)
+             .withColumn("maturity", F.when(iso, trade_date(F.translate("maturity_text", "-", ":"))).otherwise(maturity_date("maturity_text")))
+             .withColumn("trade_date", trade_date("date_text"))
+             .withColumn("ts", tick_timestamp("trade_date", F.when(short, F.concat("time_text", F.lit(".000"))).otherwise(F.col("time_text")))))
+    found = F.col("instrument").isNotNull() & F.col("maturity").isNotNull() & F.col("trade_date").isNotNull() & F.col("ts").isNotNull()
+    return (typed.withColumn("readable", found)
+            .withColumn("repaired", found & ((F.col("instrument") != F.col("product_name")) | iso | short))
+            .withColumn("price", F.col("price").cast("double")).withColumn("quantity", F.col("quantity").cast("int"))
+            .drop("_plain", "_listed"))
+
+
 # DuckDB form of the usable-tick rules, shared by the oracle queries of the
 # tick and bar tables: the same parse, NULL on anything malformed, holidays dropped.
 PARSED_TICKS_SQL = r"""

@@ -251,14 +251,24 @@ FROM adj WHERE p_value < 0.05 OR adjusted_p <= 0.2 ORDER BY p_rank
 """
 
 
-def trim_hourly_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pairs of contracts with 30+ days, extreme 5% of volume then volatility trimmed."""
-    s = StudyInputs(spark, data_dir)
+def trimmed_hourly(s: StudyInputs) -> DataFrame:
     pairs = hourly_pairs(s.hourly).join(C.min_history(s.daily).select(*CONTRACT), CONTRACT, "left_semi")
     trimmed = trim_pairs(pairs, ["volume", "trade_date", "hour"], ["volatility"])
     return trimmed.select(*KEY, "hour", "volume", "volatility")
 
 
+def trimmed_daily(s: StudyInputs) -> DataFrame:
+    pairs = (s.daily.where(F.col("day_volatility").isNotNull())
+             .join(C.min_history(s.daily).select(*CONTRACT), CONTRACT, "left_semi"))
+    trimmed = trim_pairs(pairs, ["day_volume", "trade_date"], ["day_volatility"])
+    return trimmed.select(*KEY, "day_volume", "day_volatility")
+
+
+def trim_hourly_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pairs of contracts with 30+ days, extreme 5% of volume then volatility trimmed."""
+    return trimmed_hourly(StudyInputs(spark, data_dir))
+
+
 def _trim_sql(source: str, first: str, second: str) -> str:
     return f""",
 src AS ({source}),
@@ -280,11 +290,7 @@ SELECT instrument, maturity, trade_date, hour, volume, volatility FROM k2
 
 def trim_daily_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pairs of contracts with 30+ days, extreme 5% of volume then volatility trimmed."""
-    s = StudyInputs(spark, data_dir)
-    pairs = (s.daily.where(F.col("day_volatility").isNotNull())
-             .join(C.min_history(s.daily).select(*CONTRACT), CONTRACT, "left_semi"))
-    trimmed = trim_pairs(pairs, ["day_volume", "trade_date"], ["day_volatility"])
-    return trimmed.select(*KEY, "day_volume", "day_volatility")
+    return trimmed_daily(StudyInputs(spark, data_dir))
 
 
 TRIM_DAILY_PAIRS_SQL = BASE_SQL + _trim_sql(

@@ -17,13 +17,15 @@ with a factor level its model never saw in training is skipped by that model.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats import KEY
+from tickstats import CONTRACT, KEY
+from tickstats.functions.calendar import day_of_month, days_to_maturity, weekday
 from tickstats.functions.transforms import inverse_boxcox
 from tickstats.operators.additive import SUMMARY_SCHEMA, ModelSpec, fit_additive, score, summary_rows
 from tickstats.operators.histogram import histogram
@@ -258,3 +260,89 @@ def fit_spline_trial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     sigma = float(g.scale) ** 0.5
     rows = [(x, g.edf[f"s({x})"], float(ranges[x]), sigma) for x in xs]
     return spark.createDataFrame(rows, "term string, edf double, effect_range double, sigma double")
+
+
+def fit_linear_term_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two P-spline smooths and a plain slope on the spline trial table, each row's fit split into its terms."""
+    trial = tables.read_table(spark, data_dir, "spline_trial")
+    spec = ModelSpec("linear_term", "y", ("x1", "x2"), linear=("x3",), basis="ps", select=False, method="REML")
+    return score(fit_additive(trial, spec), trial, keep=["obs_id"], terms=("x1", "x2", "x3"), out="fitted").select(
+        "obs_id", "effect_x1", "effect_x2", "effect_x3", "fitted")
+
+
+def model_coefficients(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every coefficient of the four models: factor levels against the first level, and each smooth at its knots.
+
+    An instrument determines its market, so model 1 is written without market terms.
+    """
+    setup = ForecastSetup(spark, data_dir, seed)
+    rows = []
+    for name, spec in MODELS.items():
+        fitted = setup.fit(name, replace(spec, factors=("weekday", "instrument")) if name == "1" else spec)
+        for market, g in fitted.groups.items():
+            errors = g.cov.diagonal().clip(0) ** 0.5
+            for (term, label), estimate, error in zip(g.columns, g.beta, errors):
+                knot = None
+                if term == "(Intercept)":
+                    term, level = "intercept", ""
+                elif term in spec.factors:
+                    level = label.removeprefix(term)
+                else:
+                    level = label.rpartition(".")[2]
+                    knot = float(g.layout.knots[term[2:-1]][int(level) - 1])
+                rows.append((name, market, term, level, knot, float(estimate), float(error)))
+    return spark.createDataFrame(rows, "model string, market string, term string, level string, knot double, estimate double, "
+                                       "std_error double")
+
+
+def forecast_upcoming_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume of every live contract on each coming weekday until it matures, by its market's model 2."""
+    inputs = FeatureInputs(spark, data_dir)
+    history = inputs.model_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    latest = F.lit(history.agg(F.max("trade_date")).first()[0]).cast("date")
+    closed = tables.holidays(spark, data_dir).select(F.col("holiday_date").alias("forecast_date"))
+    coming = (history.select(*CONTRACT, "market").distinct().where(F.col("maturity") > latest)
+              .withColumn("forecast_date", F.explode(F.sequence(F.date_add(latest, 1), F.col("maturity"))))
+              .where(F.weekday("forecast_date") < 5).join(F.broadcast(closed), "forecast_date", "left_anti")
+              .withColumn("days_to_maturity", days_to_maturity("maturity", "forecast_date"))
+              .withColumn("weekday", weekday("forecast_date")).withColumn("day_of_month", day_of_month("forecast_date")))
+    scored = score(fit_additive(history, MODELS["2"]), coming, keep=[*CONTRACT, "forecast_date", "market", "days_to_maturity"])
+    volume = inverse_boxcox("predicted", inputs.lam) if inputs.lam is not None else F.lit(None).cast("double")
+    return scored.withColumn("predicted_volume", volume)
+
+
+def match_instruments_to_markets(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well each market's volume curve fits each instrument, and the market that fits it best.
+
+    A market's curve comes from its other instruments only: each instrument has
+    a fit of its own market without it, and shares one fit of every other
+    market. Only the curve's shape counts, so rows are scored with any
+    instrument of the fit in place of their own.
+    """
+    listed = tables.instruments(spark, data_dir).select("instrument")
+    train = ForecastSetup(spark, data_dir, seed).train.join(F.broadcast(listed), "instrument", "left_semi")
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    known = train.select("market", "instrument").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Which instruments take part in which fit: a few dozen tickers, so these lists are small.
+    alone = known.select("market", F.col("instrument").alias("left_out"))
+    members = (known.join(alone, "market").where(F.col("instrument") != F.col("left_out"))
+               .unionByName(known.withColumn("left_out", F.lit(""))))
+    fits = members.groupBy("market", "left_out").agg(F.min("instrument").alias("stand_in"))
+    fit_name = F.concat_ws("/", "market", "left_out").alias("fit")
+    model = fit_additive(train.join(F.broadcast(members), ["market", "instrument"]).select("*", fit_name),
+                         replace(MODELS["2"], group_by="fit"))
+    own = F.col("own") == F.col("market")
+    scored_by = (known.select(F.col("market").alias("own"), F.col("instrument").alias("target"))
+                 .join(fits, F.col("left_out") == F.when(own, F.col("target")).otherwise(""))
+                 .select("target", "market", own.alias("own_market"), F.col("stand_in").alias("instrument"), fit_name))
+    rows = (train.withColumnRenamed("instrument", "target").drop("market")
+            .join(F.broadcast(scored_by), "target"))
+    scored = score(model, rows, keep=["target", "market", "own_market", RESPONSE])
+    difference = F.when(F.col("predicted").isNotNull(), F.col(RESPONSE) - F.col("predicted"))
+    errors = scored.groupBy(F.col("target").alias("instrument"), "market", "own_market").agg(
+        F.count(difference).alias("n_rows"), F.stddev_samp(difference).alias("shape_error"))
+    best = errors.where(F.col("shape_error").isNotNull()).groupBy("instrument").agg(
+        F.min_by("market", F.struct("shape_error", "market")).alias("best_market"))
+    return (errors.join(best, "instrument", "left")
+            .select("instrument", "market", "own_market", "n_rows", "shape_error",
+                    F.coalesce(F.col("market") == F.col("best_market"), F.lit(False)).alias("best")))

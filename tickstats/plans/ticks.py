@@ -40,6 +40,20 @@ def malformed_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def repair_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected tick table: retransmitted rows once, misspelt tickers and odd dates and times repaired.
+
+    One pass writes the readable rows and the quarantined ones, which keep
+    their raw fields, into folders of their own.
+    """
+    folder = new_run_dir(spark, "repaired-ticks")
+    T.repair_rows(tables.trades(spark, data_dir), tables.instruments(spark, data_dir)).write.partitionBy("readable").parquet(folder)
+    readable = spark.read.schema(REPAIRED_SCHEMA).parquet(folder).where("readable")
+    return readable.select("source_file", *T.TICK_COLUMNS, "repaired")
+
+
+REPAIRED_SCHEMA = ("source_file string, instrument string, maturity date, trade_date date, ts timestamp_ntz, price double, "
+                   "quantity int, repaired boolean, readable boolean")
 MALFORMED_TICK_ROWS_SQL = T.MALFORMED_ROWS_SQL
 
 

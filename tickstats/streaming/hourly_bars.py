@@ -54,10 +54,13 @@ def hourly_bar_updates(raw: DataFrame, holiday_dates: list[dt.date], lateness: s
 
 
 def run_hourly_bars(spark: SparkSession, landing: str, schema, holiday_dates: list[dt.date], checkpoint: str,
-                    sink: str, files_per_trigger: int = 8) -> None:
-    """Process every file now in ``landing`` (oldest first) and stop; rerun to continue."""
-    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-           .option("recursiveFileLookup", "true").parquet(landing))
+                    sink: str, files_per_trigger: int | None = None) -> None:
+    """Process every file now in ``landing`` (oldest first) and stop; rerun to continue.
+
+    ``files_per_trigger`` bounds a micro-batch; without it, one takes all new files.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    raw = spark.readStream.schema(schema).options(recursiveFileLookup="true", **limit).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(sink, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:12]}")
