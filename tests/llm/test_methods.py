@@ -108,6 +108,15 @@ def test_personal_data_and_a_name_that_gives_it_away(spark):
     assert all(out[t] == ([], t) for t in rows[6:-1])
 
 
+def test_a_name_far_from_an_address_that_occurs_once_gives_it_away(spark):
+    rng = random.Random(6)
+    common = lambda n: " ".join(rng.choices(WORDS, k=n))
+    rows = [common(40) for _ in range(400)] + [f"Quillfar {common(40)} 张 q@site.org, r@site.org {common(40)}"]  # name and addresses are made up
+    found = {r.text: [(KINDS[s.kind], s.value) for s in r.spans] for r in find_personal_data(spark.createDataFrame([(t,) for t in rows], "text string")).collect()}
+    assert found.pop(rows[-1]) == [("term", "Quillfar"), ("term", "张"), ("email", "q@site.org"), ("email", "r@site.org")]
+    assert not any(found.values())
+
+
 def test_template_goes_and_article_stays(spark):
     page = "<html><body><div>Fine site since 1999</div>{}<p>Text &amp; <b>more</b>\n {}</p>{}</body></html>"
     rows = [("http://h/%d" % i, page.format(*(("<article>", i, "</article>") if i % 2 else ("", i, "<div class=cookie-notice>ok?</div>")))) for i in range(24)]

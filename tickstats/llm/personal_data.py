@@ -2,11 +2,13 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern and
 checked (card numbers by their check digit). They are the protected entities. A
-term near an entity can reveal it even when the entity itself is masked, like the
-name beside an address. How strongly it does so is measured over the corpus: the
-pointwise mutual information of term and entity, as a share of the information
-that the entity carries. At 1 the term occurs only with the entity. Terms at or
-above `DISCLOSURE` are marked wherever they stand in a text with that entity.
+term in the same text can reveal an entity even when the entity itself is masked,
+like the name of an address's owner. How strongly it does so is measured over the
+corpus: the pointwise mutual information of term and entity, as a share of the
+information that the entity carries. At 1 the term occurs only with the entity.
+Terms at or above `DISCLOSURE` are marked wherever they stand in a text with that
+entity. The estimate is smoothed towards chance, so entities and terms that occur
+once are judged too, on little evidence.
 
 Texts without an entity never change. Everything runs as DataFrame functions.
 """
@@ -30,13 +32,13 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Words looked at on either side of an entity, and characters searched for them.
-CONTEXT_WORDS, CONTEXT_CHARS = 5, 120
-#: A term is judged only if it stands by the entity in as many different contexts; copies of one passage are one.
-CONTEXTS = 3
+#: Texts' worth of chance company that a term's estimate leans on.
+LEAN = 2.0
 DISCLOSURE = 0.8
 BROADCAST_ROWS = 100_000
-WORD = r"[\p{L}\p{N}]++"
+#: Scripts written without spaces, where a run of letters is a sentence; each of their letters is a term.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]++|[\p{{L}}&&[{_UNSPACED}]]"
 
 
 def let(value: Column, body) -> Column:
@@ -95,35 +97,58 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.filter(pattern_spans(text, kind, pattern), valid(kind)) for kind, pattern in PATTERNS.items())))
 
 
-def _contexts(marked: DataFrame) -> DataFrame:
-    """Terms near each entity occurrence: text_key, entity, context (a hash of the words around), term."""
-    clean = lambda words: F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: F.length(w) > 2)
-    words = lambda start, size: F.regexp_extract_all(F.col("text").substr(start, size), F.lit(WORD), F.lit(0))
+def _replaced(text: Column, spans: Column, by) -> Column:
+    """The text with every span replaced by `by(span)`; overlapping spans are one stretch, of the first one's kind."""
+    stretch = "struct<start:int,kind:int,end:int>"
+    def join(acc: Column, s: Column) -> Column:
+        own = F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
+        last = F.element_at(acc, -1)
+        grown = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
+        return F.when((F.size(acc) > 0) & (s["start"] < F.get(acc, F.size(acc) - 1)["end"]),
+                      F.concat(F.slice(acc, F.lit(1), F.greatest(F.lit(0), F.size(acc) - 1)), F.array(grown))).otherwise(F.concat(acc, F.array(own)))
+    merged = F.aggregate(spans, F.array().cast(f"array<{stretch}>"), join)
+    def rebuilt(ms: Column) -> Column:
+        parts = F.transform(ms, lambda m, i: F.concat(
+            text.substr(F.coalesce(F.get(ms, i - 1)["end"], F.lit(0)) + 1, m["start"] - F.coalesce(F.get(ms, i - 1)["end"], F.lit(0))), by(m)))
+        return F.concat(F.array_join(parts, ""), text.substr(F.element_at(ms, -1)["end"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, let(merged, rebuilt)).otherwise(text)
+
 
-    def around(span: Column) -> Column:
-        before = words(F.greatest(F.lit(1), span["start"] + 1 - CONTEXT_CHARS), F.least(F.lit(CONTEXT_CHARS), span["start"]))
-        last = let(before, lambda w: F.slice(w, F.greatest(F.lit(1), F.size(w) - CONTEXT_WORDS + 1), F.lit(CONTEXT_WORDS)))
-        terms = clean(F.concat(last, F.slice(words(span["end"] + 1, F.lit(CONTEXT_CHARS)), F.lit(1), F.lit(CONTEXT_WORDS))))
-        return F.struct(F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"), terms.alias("terms"))
+def _disclosure(together: Column, texts_with_term: Column, texts_with_entity: Column, texts: int) -> Column:
+    """Share of an entity's information that a term gives away; it grows with `together`."""
+    chance = texts_with_entity / F.lit(texts + 1)
+    return 1 - F.log((together + LEAN * chance) / (texts_with_term + LEAN)) / F.log(chance)
 
-    return (marked.select("text_key", F.explode(F.transform("spans", around)).alias("near")).select("text_key", "near.*")
-            .select("text_key", "entity", F.xxhash64("terms").alias("context"), F.explode(F.array_distinct("terms")).alias("term")))
 
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """`text_key` and `named`, the spans of terms that reveal an entity of the same text; for columns text and text_key.
 
-def revealing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Pairs (entity, term) whose disclosure, counted over all distinct texts, reaches the threshold."""
-    pairs = (contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("together"))
-             .where(F.col("contexts") >= CONTEXTS).checkpoint())
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.lower(w)))
-    spread = (docs.select("text_key", F.explode(words).alias("term")).join(_small(pairs.select("term").distinct()), "term")
-              .groupBy("term").agg(F.countDistinct("text_key").alias("texts_with_term")))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("text_key").alias("texts_with_entity"))
-    texts = docs.select(F.count_distinct("text_key")).first()[0]
-    shared = F.log(F.col("together") * texts / (F.col("texts_with_term") * F.col("texts_with_entity")))
-    carried = F.log((texts + 1) / F.col("texts_with_entity"))
-    return pairs.join(spread, "term").join(entities, "entity").where(shared / carried >= DISCLOSURE).select("entity", "term")
+    Equal texts count once. Entities that occur in the same texts have the same
+    company, so one stands for all, and a list of addresses costs no more than one.
+    """
+    copies = docs.groupBy("text_key").agg(F.count("*").alias("copies")).checkpoint()
+    texts = copies.count()
+    held = (docs.withColumn("spans", base_spans(F.col("text"))).where(F.size("spans") > 0).dropDuplicates(["text_key"])
+            .select("text_key", F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))).alias("entities"),
+                    pattern_spans(_replaced(F.col("text"), F.col("spans"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"])), "term", WORD).alias("words"))
+            .checkpoint())
+    entities = held.select("text_key", F.explode(F.array_distinct("entities")).alias("entity"))
+    company = entities.groupBy("entity").agg(F.count("*").alias("texts_with_entity"), F.bit_xor("text_key").alias("company"))
+    company = entities.join(_small(company.checkpoint()), "entity").select("text_key", "company", "texts_with_entity").distinct()
+
+    key = lambda word: F.xxhash64(F.lower(word))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), key))
+    spread = (docs.join(_small(copies.where("copies > 1")), "text_key", "left").select(F.explode(words).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+              .groupBy("term").agg(F.round(F.sum("part")).alias("texts_with_term")))
+    near = held.select("text_key", F.explode(F.array_distinct(F.transform("words", lambda s: key(s["value"])))).alias("term"))
+    most = F.least("texts_with_term", "texts_with_entity")  # a pair is never together more often, so what fails with this is settled
+    disclosure = lambda together: _disclosure(together, F.col("texts_with_term"), F.col("texts_with_entity"), texts)
+    pairs = near.join(spread, "term").join(company, "text_key").where(disclosure(most) >= DISCLOSURE).checkpoint()
+    revealing = (pairs.groupBy("company", "texts_with_entity", "term", "texts_with_term").agg(F.count("*").alias("together"))
+                 .where(disclosure(F.col("together")) >= DISCLOSURE))
+    found = pairs.join(revealing, ["company", "texts_with_entity", "term"], "left_semi").select("text_key", "term").distinct()
+    places = held.select("text_key", F.explode("words").alias("span")).withColumn("term", key(F.col("span.value")))
+    return places.join(found, ["text_key", "term"]).groupBy("text_key").agg(F.collect_list("span").alias("named"))
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -138,38 +163,17 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", spans_column:
     """
     shared_dir(docs.sparkSession)
     rest = [F.col(f"`{c}`") for c in docs.columns if c != spans_column]
-    texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    contexts = _contexts(texts.withColumn("spans", base_spans(F.col("text")))).checkpoint()
-    revealing = revealing_terms(texts, contexts)
-    terms = (contexts.select("text_key", "entity").distinct().join(revealing, "entity").groupBy("text_key")
-             .agg(F.collect_set("term").alias("_terms")).withColumnRenamed("text_key", "_key").checkpoint())
     text = F.coalesce(F.col(text_column), F.lit(""))
-    named = F.filter(pattern_spans(text, "term", WORD), lambda s: F.array_contains(F.col("_terms"), F.lower(s["value"])))
-    rows = docs.select(*rest, base_spans(text).alias("_base"), F.xxhash64(text).alias("_key"))
-    if not terms.isEmpty():
-        rows = rows.join(_small(terms), "_key", "left")
-        spans = F.when(F.col("_terms").isNull(), F.col("_base")).otherwise(F.array_sort(F.concat("_base", named)))
-    else:
-        spans = F.col("_base")
+    named = revealing_terms(docs.select(text.alias("text"), F.xxhash64(text).alias("text_key"))).withColumnsRenamed({"text_key": "_key", "named": "_named"})
+    rows = docs.select(*rest, base_spans(text).alias("_base"), F.xxhash64(text).alias("_key")).join(_small(named.checkpoint()), "_key", "left")
+    spans = F.when(F.col("_named").isNull(), F.col("_base")).otherwise(F.array_sort(F.concat("_base", "_named")))
     return rows.select(*rest, spans.alias(spans_column))
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind, like `[EMAIL]`; of overlapping spans the first names the whole stretch."""
-    stretch = "struct<start:int,kind:int,end:int>"
-    def join(acc: Column, s: Column) -> Column:
-        own = F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
-        last = F.element_at(acc, -1)
-        grown = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when((F.size(acc) > 0) & (s["start"] < F.get(acc, F.size(acc) - 1)["end"]),
-                      F.concat(F.slice(acc, F.lit(1), F.greatest(F.lit(0), F.size(acc) - 1)), F.array(grown))).otherwise(F.concat(acc, F.array(own)))
-    merged = F.aggregate(spans, F.array().cast(f"array<{stretch}>"), join)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    def rebuilt(ms: Column) -> Column:
-        parts = F.transform(ms, lambda m, i: F.concat(
-            text.substr(F.coalesce(F.get(ms, i - 1)["end"], F.lit(0)) + 1, m["start"] - F.coalesce(F.get(ms, i - 1)["end"], F.lit(0))), names[m["kind"]]))
-        return F.concat(F.array_join(parts, ""), text.substr(F.element_at(ms, -1)["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, let(merged, rebuilt)).otherwise(text)
+    return _replaced(text, spans, lambda s: names[s["kind"]])
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
