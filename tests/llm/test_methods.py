@@ -16,7 +16,7 @@ from tickstats.llm.near_duplicates import near_duplicates
 from tickstats.llm.outliers import text_counts
 from tickstats.llm.personal_data import KINDS, find_personal_data, masked
 from tickstats.llm.quality_classifier import score_quality
-from tickstats.llm.url_filter import filter_urls, site_rule, word_rule
+from tickstats.llm.url_filter import filter_urls, site_rule, unfit_site_rules, word_rule
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ta", "vi") for b in ("ban", "dor", "fel", "gim", "hut", "jor", "kel", "lum")]
 
@@ -86,6 +86,13 @@ def test_url_rules_by_longest_site_then_words(spark):
                      ("casinos.net", "/", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("org", "", None, "allow")]
 
 
+def test_kinds_of_unfit_site(spark):
+    unfit = ["free-bets.com", "www.casinos.net", "cheap-pills.com", "buymeds.org", "spam-farm.net", "m.ads-track.com", "adserver.x.org"]
+    fit = ["alphabets.com", "farm-shop.net", "track-and-field.org", "pharmacy.edu", "better.com", "x.org/free-bets"]
+    urls = spark.createDataFrame([(f"http://{u}/a",) for u in unfit + fit], "url string").coalesce(1)
+    assert [r.verdict for r in filter_urls(urls, unfit_site_rules()).collect()] == ["block"] * len(unfit) + ["allow"] * len(fit)
+
+
 def test_counts_equal_a_plain_version(spark):
     rng = random.Random(2)
     texts = ["\n".join(" ".join(rng.choices(["a", "b#", "C|"], k=rng.randrange(12))) for _ in range(rng.randrange(9))) for _ in range(80)]

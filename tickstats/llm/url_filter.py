@@ -23,9 +23,22 @@ from tickstats.sources.tables import read_table
 
 TOKEN = "[a-z0-9]+"
 
-#: Words that mark sites unfit for a training corpus when they start a label of the host.
-UNFIT_HOST_WORDS = ["adult", "bet", "casino", "escort", "gambling", "hentai", "malware", "phishing", "poker", "porn", "sex", "torrent",
-                    "warez", "xxx"]
+#: Kinds of site unfit for a training corpus, by words of the host that suffice alone.
+UNFIT_WORDS = {
+    "adult": "adult escort escorts hentai porn porno porns sex xxx",
+    "gambling": """bet bets betting bookie bookies bookmaker bookmakers casino casinos gamble gambler gamblers gambling jackpot jackpots poker roulette
+        slots sportsbook sportsbooks""",
+    "pharmacy spam": "cialis levitra pills tramadol viagra xanax",
+    "link farm": "backlinks linkfarm linkfarms",
+    "ad tracking": "adserver adservers adservice adtrack adtracker adtrackers adtracking doubleclick",
+    "malware and piracy": "malware phishing torrent torrents warez",
+}
+#: Kinds of site told by two words of the host, one of each list, side by side in this order or written as one.
+UNFIT_PAIRS = {
+    "pharmacy spam": ("buy cheap cheapest discount generic order", "drugs med meds medications pharmacies pharmacy pill"),
+    "link farm": ("backlink content link links seo spam", "farm farms"),
+    "ad tracking": ("ad ads advert adverts click clicks", "click clicks pixel server servers serving track tracker trackers tracking"),
+}
 
 
 @dataclass(frozen=True)
@@ -50,9 +63,17 @@ def site_rule(verdict: str, site: str) -> Rule:
     return Rule(site, verdict, rf"(?s)\A(?:[^/?#]*\.)?{re.escape(host.lower())}(?![^/]){re.escape(path)}", tuple(words + whole), 1 + len(site))
 
 
-def word_rule(verdict: str, word: str) -> Rule:
-    """An unnamed rule for hosts with `word` as one of their tokens; every site rule outranks it."""
-    return Rule(None, verdict, rf"\A[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), 0)
+def word_rule(verdict: str, *words: str) -> Rule:
+    """An unnamed rule for hosts with `words` as tokens side by side; every site rule outranks it."""
+    side_by_side = "[^a-z0-9/]+".join(map(re.escape, words))
+    return Rule(None, verdict, rf"\A[^/]*(?<![a-z0-9]){side_by_side}(?![a-z0-9])", words, 0)
+
+
+def unfit_site_rules() -> list[Rule]:
+    """Rules that block every kind of unfit site; each has literal tokens of its own, so few of them run on a URL."""
+    pairs = [(a, b) for first, second in UNFIT_PAIRS.values() for a in first.split() for b in second.split() if a != b]
+    words = {w for kind in UNFIT_WORDS.values() for w in kind.split()} | {a + b for a, b in pairs}
+    return [word_rule("block", w) for w in sorted(words)] + [word_rule("block", *pair) for pair in pairs]
 
 
 def _split(urls: DataFrame, url_column: str) -> DataFrame:
@@ -108,5 +129,5 @@ SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "exampl
 
 def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crawled pages may enter the corpus, judged by their address."""
-    rules = [site_rule(*r) for r in SITE_RULES] + [word_rule("block", w) for w in UNFIT_HOST_WORDS]
+    rules = [site_rule(*r) for r in SITE_RULES] + unfit_site_rules()
     return filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
