@@ -4,11 +4,12 @@ import os
 import random
 import re
 
+import numpy as np
 import tiktoken
 
 from tickstats.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, BytePairCoder, read_ranks
 from tickstats.llm.components import connected_components
-from tickstats.llm.fingerprints import likeness, with_fingerprint
+from tickstats.llm.fingerprints import likeness, weighted_signature, with_fingerprint
 from tickstats.llm.language_id import identify_languages
 from tickstats.llm.main_text import extract_main_text
 from tickstats.llm.mixing import PRIMES, mix_sources
@@ -70,6 +71,12 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert same == 1.0 and 0.2 < near < 0.5 and far < 0.12
 
 
+def test_very_long_texts_without_a_common_term_are_not_alike():
+    terms = np.random.default_rng(7).integers(1 << 64, size=(2, 300_000), dtype=np.uint64)
+    left, right = (weighted_signature(t, np.ones(len(t), np.int64)) for t in terms)
+    assert (left == right).mean() < 0.03
+
+
 def test_language_evidence(spark):
     english, french = "the cat and the dog were in the house with the bird ", "le chat et le chien sont dans la maison avec un oiseau "
     rows = [(i, (english if i % 2 else french) * 3, "en" if i % 2 else "fr", "h") for i in range(40)]

@@ -27,23 +27,36 @@ from tickstats.llm.word_hashes import mix, shingle_hashes, text_slices, word_has
 
 SAMPLES = 128
 TERM_BITS = 19
+#: Terms that bid at once, so that memory stays bounded.
+CHUNK = 1024
 EMPTY = "0" * (2 * SAMPLES)
 
 _VARIATES: list[np.ndarray] = []
 
 
 def _variates() -> list[np.ndarray]:
-    """Tables by place and coordinate: gamma r, log of gamma c, uniform beta, and a term's value at weight one.
-
-    A term's place is the top of its hash, and its variates start there.
-    """
+    """Tables of gamma r and of the log of gamma c by place and coordinate, and an odd factor for each coordinate's beta."""
     if not _VARIATES:
         rng, size = np.random.Generator(np.random.PCG64(4177)), (1 << TERM_BITS) + SAMPLES
-        r, log_c, beta = (x.astype(np.float32) for x in (rng.gamma(2.0, size=size), np.log(rng.gamma(2.0, size=size)), rng.random(size)))
-        _VARIATES.extend(np.lib.stride_tricks.sliding_window_view(x, SAMPLES) for x in (r, log_c, beta, _value(r, log_c, beta, np.float32(0))))
+        tables = rng.gamma(2.0, size=size), np.log(rng.gamma(2.0, size=size))
+        _VARIATES.extend(np.lib.stride_tricks.sliding_window_view(x.astype(np.float32), SAMPLES) for x in tables)
+        _VARIATES.append(rng.integers(1 << 32, size=SAMPLES, dtype=np.uint32) | np.uint32(1))
     return _VARIATES
 
 
+def _drawn(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """r, log of c, and uniform beta of each term, a row for each.
+
+    Each comes from bits of its own (the hash's top, middle and low ones), so distinct terms draw distinct samples in texts of any length.
+    """
+    r, log_c, factors = _variates()
+    top, middle = ((terms >> np.uint64(64 - k * TERM_BITS) & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64) for k in (1, 2))
+    low = (terms << np.uint64(2 * TERM_BITS - 32)).astype(np.uint32)
+    beta = ((low[:, None] * factors) >> np.uint32(8)).astype(np.float32)
+    beta *= np.float32(2 ** -24)
+    return r[top], log_c[middle], beta
+
+
 def _value(r: np.ndarray, log_c: np.ndarray, beta: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
     """What a term bids for a coordinate; the least bid wins. It depends on the weight only through the grid point."""
     return log_c - r * (np.floor(log_weight / r + beta) - beta + 1)
@@ -55,16 +68,17 @@ def weighted_signature(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     A bid is a random number of its term and grid point, so equal bids mean
     the same sample.
     """
-    r, log_c, beta, once = _variates()
-    place = (terms >> np.uint64(64 - TERM_BITS)).astype(np.int64)
     least = np.full(SAMPLES, np.inf, np.float32)
-    single, more = place[weights == 1], weights > 1
-    for k in range(0, len(single), 1024):
-        np.minimum(least, once[single[k:k + 1024]].min(0), out=least)
-    place, log_weight = place[more], np.log(weights[more].astype(np.float32))[:, None]
-    for k in range(0, len(place), 1024):
-        at = place[k:k + 1024]
-        np.minimum(least, _value(r[at], log_c[at], beta[at], log_weight[k:k + 1024]).min(0), out=least)
+    single, more = terms[weights == 1], weights > 1
+    for k in range(0, len(single), CHUNK):
+        r, bids, beta = _drawn(single[k:k + CHUNK])
+        beta -= 1
+        beta *= r
+        bids += beta  # the bid at weight one, whose grid point is always the first
+        np.minimum(least, bids.min(0), out=least)
+    terms, log_weight = terms[more], np.log(weights[more].astype(np.float32))[:, None]
+    for k in range(0, len(terms), CHUNK):
+        np.minimum(least, _value(*_drawn(terms[k:k + CHUNK]), log_weight[k:k + CHUNK]).min(0), out=least)
     return least
 
 
