@@ -14,7 +14,7 @@ from tickstats.llm.language_id import identify_languages
 from tickstats.llm.main_text import extract_main_text
 from tickstats.llm.mixing import PRIMES, mix_sources
 from tickstats.llm.near_duplicates import near_duplicates
-from tickstats.llm.outliers import text_counts
+from tickstats.llm.outliers import judge_quality, text_counts
 from tickstats.llm.personal_data import KINDS, find_personal_data, masked
 from tickstats.llm.quality_classifier import score_quality
 from tickstats.llm.url_filter import filter_urls, site_rule, unfit_site_rules, word_rule
@@ -111,6 +111,13 @@ def test_counts_equal_a_plain_version(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", r.text)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_words_repeated_in_place_are_unusual(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 60)) for i in range(200)] + [(200, " ".join(" ".join([w] * rng.randrange(1, 5)) for w in prose(rng, 40).split()))]  # corrupted on purpose
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in judge_quality(docs).where("NOT kept AND NOT base_failed").collect()] == [200]
+
+
 def test_personal_data_and_a_name_that_gives_it_away(spark):
     rng = random.Random(4)
     rows = [f"{prose(rng, 4)} Zorblat mail z@site.org {prose(rng, 4)}" for _ in range(6)] + [prose(rng, 30) for _ in range(40)]

@@ -25,13 +25,13 @@ WINDOW = 8
 LEAST_WORDS, MOST_REPEATED = 20, 30
 
 #: Transformed statistics: scale-free and close to symmetric for ordinary prose.
-VECTOR = ["word_length", "symbols", "capitals"]
+VECTOR = ["word_length", "symbols", "capitals", "doubled"]
 STEPS = 4
 CORE = 0.75
 #: Rows' worth of its parent that a group's estimate leans on.
 LEAN = 100.0
 #: Statistics of prose differ by at least this much (standard deviations), however uniform a group is.
-FLOOR = [0.05, 0.25, 0.25]
+FLOOR = [0.05, 0.25, 0.25, 0.25]
 #: Squared distance beyond which a document is an outlier. Real statistics have longer tails than a Gaussian's.
 FAR = 45.0
 
@@ -60,19 +60,24 @@ def repeated_words(hashes: Column) -> Column:
 
 
 def text_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words` (long) and `n_capitals` of every whole text."""
+    """Adds `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `n_capitals` and `n_doubled` (long) of every whole text.
+
+    Doubled words are those equal to the one before.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     split = F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
     lines = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda line: F.xxhash64(line))
     without = lambda characters: F.length(F.translate(text, characters, ""))
     capitals = F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))
     counts = let(F.transform(split, lambda w: F.xxhash64(w)), lambda hashes: F.struct(
-        F.size(hashes).alias("n_words"), repeated_words(hashes).alias("n_repeat_words")))
+        F.size(hashes).alias("n_words"), repeated_words(hashes).alias("n_repeat_words"),
+        F.size(F.filter(hashes, lambda h, i: h == F.get(hashes, i - 1))).alias("n_doubled")))
     return (docs.withColumn("_counts", counts)
             .withColumns({"word_chars": without(" \t\n\x0b\f\r").cast("long"), "n_symbols": (F.length(text) - without(SYMBOLS)).cast("long"),
                           "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
                           "n_capitals": capitals.cast("long")})
-            .withColumns({"n_words": F.col("_counts.n_words").cast("long"), "n_repeat_words": F.col("_counts.n_repeat_words").cast("long")})
+            .withColumns({"n_words": F.col("_counts.n_words").cast("long"), "n_repeat_words": F.col("_counts.n_repeat_words").cast("long"),
+                          "n_doubled": F.col("_counts.n_doubled").cast("long")})
             .drop("_counts"))
 
 
@@ -80,7 +85,7 @@ def _vector(rows: DataFrame) -> DataFrame:
     """Adds the transformed statistics: logarithms of ratios that stay finite at nought."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return rows.withColumns({"word_length": F.log(chars / words), "symbols": F.log(F.col("n_symbols") / words + 0.05),
-                             "capitals": F.log(F.col("n_capitals") / chars + 0.02)})
+                             "capitals": F.log(F.col("n_capitals") / chars + 0.02), "doubled": F.log(F.col("n_doubled") / words + 0.02)})
 
 
 def _sums(prefix: str = "") -> list[Column]:
