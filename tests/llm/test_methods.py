@@ -146,6 +146,14 @@ def test_template_goes_and_article_stays(spark):
         assert {r.url: r.text for r in extract_main_text(pages, broadcast_rows=most).collect()} == {u: f"Text & more {i}" for i, (u, _) in enumerate(rows)}
 
 
+def test_content_that_recurs_by_chance_stays(spark):
+    table = "<table><tr><td>Size</td><td>10</td></tr></table>"
+    rows = [(f"http://h/{i}", f"<body><div>Our site</div><p>Page {i}</p>{table if i < 12 else ''}</body>") for i in range(300)]
+    rows += [(f"http://a/{i}", f"<body><article><p>Page {i}</p>{table}</article></body>") for i in range(20)]
+    found = {r.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["http://h/3"] == "Page 3\nSize 10" and found["http://h/30"] == "Page 30" and found["http://a/3"] == "Page 3\nSize 10"
+
+
 def test_mix_meets_targets_without_overuse(spark):
     rng = random.Random(8)
     rows = [(i, prose(rng, rng.randrange(1, 400)), "abc"[i % 3] if i % 50 else None) for i in range(600)]

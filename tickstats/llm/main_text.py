@@ -6,11 +6,12 @@ each hash occurs. The second pass extracts the text and leaves out
 
 - elements that are never part of an article by their tag (menus, forms,
   scripts), or by the words of their class, id or role (`cookie-notice`);
-- subtrees that recur on many pages of the host.
+- subtrees that recur on many pages of the host, and on a share of them that
+  ordinary content doesn't reach by chance.
 
-If a page has an article or main element, only that counts. Prose inside it is
-never taken for template, because articles are quoted and copied too; pages with
-the same content count once.
+If a page has an article or main element, only that counts. Nothing inside it is
+taken for template because it recurs, since articles are quoted and copied too;
+pages with the same content count once.
 """
 
 from __future__ import annotations
@@ -28,14 +29,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tickstats.session import shared_dir
 from tickstats.sources.tables import read_table
 
-#: A subtree on at least this many different pages of a host is template.
-PAGES = 10
+#: A subtree on at least this many different pages of a host, and this share of them, is template.
+PAGES, SHARE = 10, 0.05
 BROADCAST_ROWS = 500_000
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = "script|style|noscript|template|svg|iframe|object|textarea|title|select|math|canvas|audio|video"
 DROPPED = set("nav footer aside form button dialog menu datalist".split())
-PROSE = set("p h1 h2 h3 h4 h5 h6 li blockquote pre dd dt td th figcaption a b i em strong span code u s small sup sub q cite mark time abbr br".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 CONTENT = {"article", "main"}
@@ -91,9 +91,9 @@ class _Page:
             self.left_out -= 1
         if tag in CONTENT and not self.left_out:
             self.within -= 1
-        elif not self.left_out and not dropped and tag in BLOCKS and tag not in ("html", "body") and not (self.within and tag in PROSE):
+        elif not self.left_out and not dropped and tag in BLOCKS and tag not in ("html", "body") and not self.within:
             own = xxhash.xxh64_intdigest(self.source[start:end].encode("utf-8", "replace")) - (1 << 63)
-            holds_content = self.has_content and not self.within and any(inside for _, inside in self.blocks[before:])
+            holds_content = self.has_content and any(inside for _, inside in self.blocks[before:])
             if not holds_content:
                 self.hashes.append(own)
                 if own in self.templates:
@@ -155,21 +155,27 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         pages = [_Page(source or "") for source in batch.column(1).to_pylist()]
         content = [xxhash.xxh64_intdigest(p.text().encode("utf-8", "replace")) - (1 << 63) for p in pages]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(content, pa.int64()),
-                                          pa.array([sorted(set(p.hashes)) for p in pages], pa.list_(pa.int64()))],
+                                          pa.array([[None, *sorted(set(p.hashes))] for p in pages], pa.list_(pa.int64()))],
                                          ["host", "page", "content", "subtrees"])
 
 
 def page_subtrees(pages: DataFrame) -> DataFrame:
-    """`host`, `page` (a hash of host and source), `content` (a hash of the text) and `subtree`, for columns host and html."""
+    """`host`, `page` (a hash of host and source), `content` (a hash of the text) and `subtree`, for columns host and html.
+
+    Every page also has a row with a null subtree, which stands for the page itself.
+    """
     hashed = pages.select("host", "html", F.xxhash64("host", "html").alias("page"))
     found = hashed.mapInArrow(_hash_subtrees, "host string, page long, content long, subtrees array<long>")
     return found.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
 
 
-def site_templates(subtrees: DataFrame, pages_at_least: int = PAGES) -> DataFrame:
-    """`host` and `subtree` of everything that recurs on at least so many different pages of a host."""
-    return (subtrees.select("host", "content", "subtree").distinct().groupBy("host", "subtree").count()
-            .where(F.col("count") >= pages_at_least).select("host", "subtree"))
+def site_templates(subtrees: DataFrame, pages_at_least: int = PAGES, share_at_least: float = SHARE) -> DataFrame:
+    """`host` and `subtree` of everything that recurs on at least so many different pages of a host and so large a share of them."""
+    counts = (subtrees.select("host", "content", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
+              .where(F.col("pages") >= pages_at_least).checkpoint())
+    hosts = counts.where("subtree IS NULL").select("host", F.col("pages").alias("host_pages"))
+    return (counts.where("subtree IS NOT NULL").join(hosts, "host").where(F.col("pages") >= share_at_least * F.col("host_pages"))
+            .select("host", "subtree"))
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", text_column: str = "text",
