@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from tickstats.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, BytePairCoder, read_ranks
 from tickstats.llm.components import connected_components
@@ -85,6 +86,15 @@ def test_language_evidence(spark):
     assert found[100].language == "fr" and found[101].language == "en" and found[101].accepted and not found[102].accepted
 
 
+def test_rare_and_undeclared_languages_are_kept(spark):
+    english, greek, thai = "the cat and the dog were in the house with the bird ", "η γάτα και ο σκύλος ήταν στο σπίτι με το πουλί ", "แมวและสุนัขอยู่ในบ้าน"
+    rows = [(i, english * 2, "en", "h") for i in range(3000)] + [(5000, greek * 20, "el", "h"), (5001, greek, None, "h"), (5002, thai, "th", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: (r.language, r.accepted) for r in identify_languages(docs).where("doc_id >= 5000").collect()}
+    assert found == {5000: ("el", True), 5001: ("el", True), 5002: ("th", True)}
+    assert identify_languages(docs.withColumn("lang", F.lit(None).cast("string"))).where("NOT accepted").isEmpty()
+
+
 def test_url_rules_by_longest_site_then_words(spark):
     rules = [site_rule("allow", "org/"), site_rule("block", "example.org/en/1"), word_rule("block", "casino")]
     urls = ["http://A.Example.ORG/en/12?x", "https://b.org/", "http://casino-win.net/a", "http://casinos.net/", "norg/", None, "x://org?/a"]

@@ -12,7 +12,8 @@ The posterior of a language is proportional to the product of
   what is known around it.
 
 One more class, `und`, spreads its likelihood evenly over all trigrams. Text in
-no known language ends there.
+no known language ends there. A declared language with too little text for a
+profile can't be checked, so its documents are taken at their word.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ MARKUP_RELIABILITY, SUFFIX_RELIABILITY = 0.9, 0.7
 HOST_WEIGHT = 20.0
 #: Overlapping trigrams repeat each other's evidence; each counts for a third.
 TRIGRAM_WEIGHT = 1 / 3
-#: Languages declared on a smaller share of the corpus have no profile of their own.
-LEAST_SHARE = 0.001
+#: Languages with fewer trigrams in all their documents have no profile of their own.
+LEAST_TRIGRAMS = 1000
 BROADCAST_HOSTS = 100_000
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -75,21 +76,22 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def language_profiles(docs: DataFrame, text_column: str, declared: Column) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram bucket in each, `und` last.
 
-    Counts cover every document with a declared language. Only the table of
-    languages by buckets, whose size is fixed, comes to the driver.
+    Counts cover every document with a declared language, and every language with
+    LEAST_TRIGRAMS has a profile, however small its share. Only the table of
+    languages by buckets, whose size no document adds to, comes to the driver.
     """
     labelled = docs.select(F.col(text_column).alias("text"), declared.alias("code")).where("code IS NOT NULL")
-    shares = labelled.groupBy("code").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "code").limit(200).collect()
-    total = sum(row["n"] for row in shares)
-    codes = sorted(row["code"] for row in shares if row["n"] >= LEAST_SHARE * total and row["code"] != UNKNOWN)
-    counts = np.ones((len(codes) + 1, BUCKETS))
-    table = (labelled.where(F.col("code").isin(codes)).mapInArrow(_count_trigrams, "code string, bucket int, n long")
+    table = (labelled.where(F.col("code") != UNKNOWN).mapInArrow(_count_trigrams, "code string, bucket int, n long")
              .groupBy("code", "bucket").agg(F.sum("n").alias("n")).groupBy("code")
-             .agg(F.collect_list(F.struct("bucket", "n")).alias("cells"))) if codes else None
-    for row in table.toLocalIterator() if codes else ():
+             .agg(F.collect_list(F.struct("bucket", "n")).alias("cells")).where(F.aggregate("cells", F.lit(0).cast("long"), lambda n, c: n + c["n"]) >= LEAST_TRIGRAMS))
+    profiles = {}
+    for row in table.toLocalIterator():
+        counts = np.ones(BUCKETS)
         cells = np.array([(c["bucket"], c["n"]) for c in row["cells"]], np.int64)
-        counts[codes.index(row["code"]), cells[:, 0]] += cells[:, 1]
-    return [*codes, UNKNOWN], np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+        counts[cells[:, 0]] += cells[:, 1]
+        profiles[row["code"]] = np.log(counts / counts.sum()).astype(np.float32)
+    codes = sorted(profiles)
+    return [*codes, UNKNOWN], np.stack([*(profiles[c] for c in codes), np.full(BUCKETS, -np.log(BUCKETS), np.float32)])
 
 
 def host_priors(docs: DataFrame, host: Column, declared: Column, codes: list[str]) -> tuple[DataFrame, list[float]]:
@@ -118,7 +120,8 @@ def identify_languages(docs: DataFrame, text_column: str = "text", declared_colu
 
     `language` is the likeliest one and `confidence` its posterior. A document
     is accepted if that is a known language with a posterior of at least
-    `least`. A null, empty or letterless text is `und` and not accepted. A
+    `least`. If the declared language has no profile, the declaration stands and
+    the document is accepted; without any profile, every text with letters is. A null, empty or letterless text is `und` and not accepted. A
     missing declaration, suffix or host is no evidence. Ties go to the
     language that sorts first.
     """
@@ -168,9 +171,15 @@ def identify_languages(docs: DataFrame, text_column: str = "text", declared_colu
             share /= share.sum(1, keepdims=True)
             best = np.where(lettered, share.argmax(1), len(codes) - 1)
             confidence = np.where(lettered, share[np.arange(len(batch)), best], 1.0)
+            accepted = (best < len(codes) - 1) & (confidence >= least)
+            language = names[best].tolist()
+            for row, code in enumerate(batch.column(1).to_pylist()):
+                if lettered[row] and code not in (None, *codes):
+                    language[row], confidence[row], accepted[row] = code, MARKUP_RELIABILITY, True
+            if len(codes) == 1:
+                accepted |= lettered
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[4:], pa.array(names[best].tolist(), pa.string()), pa.array(confidence, pa.float64()),
-                 pa.array((best < len(codes) - 1) & (confidence >= least))], names=[*kept, "language", "confidence", "accepted"])
+                [*batch.columns[4:], pa.array(language, pa.string()), pa.array(confidence, pa.float64()), pa.array(accepted)], names=[*kept, "language", "confidence", "accepted"])
 
     schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add("language", "string").add("confidence", "double").add("accepted", "boolean")
     return rows.mapInArrow(score, schema)
