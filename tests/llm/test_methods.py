@@ -95,6 +95,13 @@ def test_rare_and_undeclared_languages_are_kept(spark):
     assert identify_languages(docs.withColumn("lang", F.lit(None).cast("string"))).where("NOT accepted").isEmpty()
 
 
+def test_language_from_the_address_suffix(spark):
+    rows = [(i, w * 30, c, "x." + c) for i, (w, c) in enumerate([("la casa ", "es"), ("la casa ", "it")] * 20)] + [(100, "la casa", None, "www.y.it"), (101, "la casa", None, "www.y.es")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, address string")
+    found = identify_languages(docs, host_column=None, suffix_column="address").where("doc_id >= 100").collect()
+    assert {r.doc_id: r.language for r in found} == {100: "it", 101: "es"}
+
+
 def test_url_rules_by_longest_site_then_words(spark):
     rules = [site_rule("allow", "org/"), site_rule("block", "example.org/en/1"), word_rule("block", "casino")]
     urls = ["http://A.Example.ORG/en/12?x", "https://b.org/", "http://casino-win.net/a", "http://casinos.net/", "norg/", None, "x://org?/a"]
