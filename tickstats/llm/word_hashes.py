@@ -9,7 +9,7 @@ bounded however many or however long the texts of an Arrow batch are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTE = _byte_values()
+_EXACT = mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -95,6 +96,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((sums[end + 1] - sums[start]) * down[start]), np.searchsorted(start, bounds)
 
 
+def range_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the byte ranges from starts to ends; every byte stands for itself, also capitals."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, _U64)
+    np.cumsum(_EXACT[data] * up[:len(data)], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of `size` consecutive words; a shorter text is one run of all its words."""
     size = min(size, len(words))
