@@ -37,7 +37,6 @@ from tickstats.sources.tables import read_table
 
 LENGTH = 400
 SHORT_RUN = 13
-BROADCAST_ROWS = 300_000
 _U64 = np.uint64
 
 
@@ -128,21 +127,18 @@ def _short_runs(length: int, schema: list[str]):
     return runs
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it is small enough for every executor."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _sorted(runs: DataFrame, rest: list[str], store) -> DataFrame:
     """The runs that are repeated as a whole (`repeated`) or may share single suffixes with another run of the same digit (`undecided`).
 
-    One run of several equal ones stands for all among the undecided.
+    One run of several equal ones stands for all among the undecided. Joins go by
+    shuffling at every size: what recurs grows with the corpus.
     """
-    groups = store(runs.groupBy("core", *rest).agg(F.sum("times").alias("times"), F.min("row").alias("first")))
-    crowded = store(groups.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core", F.lit(True).alias("crowded")))
-    found = store(groups.join(_small(crowded), "core", "left").where("times > 1 OR crowded").withColumnRenamed("times", "total"))
-    return store(runs.join(_small(found), ["core", *rest]).select(*runs.columns, (F.col("total") > 1).alias("repeated"),
-                                                                  (F.coalesce("crowded", F.lit(False)) & (F.col("row") == F.col("first"))).alias("undecided")))
+    shared = runs.groupBy("core").agg(F.sum("times").alias("total")).where("total > 1").select("core")
+    shared = store(runs.join(shared.hint("merge"), "core"))
+    groups = store(shared.groupBy("core", *rest).agg(F.sum("times").alias("total"), F.min("row").alias("first")))
+    kinds = groups.groupBy("core").agg((F.count("*") > 1).alias("crowded"))
+    return store(shared.join(groups.hint("merge"), ["core", *rest]).join(kinds.hint("merge"), "core").select(
+        *runs.columns, (F.col("total") > 1).alias("repeated"), (F.col("crowded") & (F.col("row") == F.col("first"))).alias("undecided")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     found = _sorted(runs.where("core IS NOT NULL"), ["whole"], store)
 
     undecided = found.where("undecided").groupBy("row", "twin").agg(F.collect_list(F.struct("start", "end", "digit")).alias("runs"))
-    texts = docs.select(*name, text.cast("binary").alias("text")).join(_small(store(undecided)), ["row", "twin"]).select("row", "twin", "text", "runs")
+    texts = docs.select(*name, text.cast("binary").alias("text")).join(undecided.hint("merge"), ["row", "twin"]).select("row", "twin", "text", "runs")
     closer = _sorted(store(texts.mapInArrow(_short_runs(length, short.names), short)), ["before", "after"], store)
 
     ahead = F.col("start") + F.col("k")
@@ -195,7 +191,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     single = store(single.select("row", "twin", "core", F.expr("substring(before, int(k) + 1)").alias("before"),
                                  F.expr(f"substring(after, 1, int(start + k - digit + {SHORT_RUN - 1}))").alias("after"), ahead.alias("start"), (ahead + length).alias("end")))
     suffix = ["core", "before", "after"]
-    again = single.join(_small(store(single.groupBy(*suffix).count().where("count > 1").select(*suffix))), suffix, "left_semi")
+    again = single.join(single.groupBy(*suffix).count().where("count > 1").select(*suffix).hint("merge"), suffix, "left_semi")
 
     spans = [t.select("row", "twin", F.struct("start", "end").alias("span")) for t in (runs.where("core IS NULL"), found.where("repeated"), closer.where("repeated"), again)]
     spans = spans[0].union(spans[1]).union(spans[2]).union(spans[3]).groupBy("row", "twin").agg(F.collect_list("span").alias("spans"))
