@@ -11,6 +11,8 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same
 from tickstats.plans import clusters as K
 from tickstats.plans import ingest as I
+from tickstats.operators.numbering import numbered
+from tickstats.plans.common import open_views
 
 
 def _raw(spark, scale="sf0.001"):
@@ -50,11 +52,49 @@ def test_ingest_snapshot_and_scan(spark):
     assert I.scan_trade_files(spark, d, skip=8).agg(F.min("position")).first()[0] == 1
 
 
+def test_run_without_new_files_leaves_old_rows_alone(spark):
+    _, raw, hol = _raw(spark)
+    for run in (lambda rows, out: I.incremental_ingest(rows, out), lambda rows, out: I.merge_new_files(rows, hol, out)):
+        out = tempfile.mkdtemp(prefix="skip-")
+        stored = run(raw, out).count()
+        last = raw.where("source_file LIKE 'Trades%'").agg(F.max("received_at")).first()[0]
+        renamed = raw.where(F.col("received_at") < last).withColumn("source_file", F.concat(F.lit("Again_"), "source_file"))
+        assert run(renamed, out).count() == stored and len(os.listdir(os.path.join(out, "commits"))) > 0
+        assert spark.read.json(os.path.join(out, "commits")).where("file LIKE 'Again%'").isEmpty()
+
+
+def test_positions_without_one_task_for_all_rows(spark):
+    rows = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"))
+    found = numbered(rows, "name").collect()
+    assert [r["name"] for r in sorted(found, key=lambda r: r["position"])] == sorted(r["name"] for r in found)
+    assert sorted(r["position"] for r in found) == list(range(1, 5001))
+
+
+def test_stored_centres_label_alike_and_text_points_are_clustered(spark):
+    d, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="centres-")
+    K.cluster_numeric_features(spark, d, model_dir=out).collect()
+    points = spark.read.parquet(os.path.join(d, "cluster_points.parquet"))
+    assert K.assign_clusters_to(points, K.load_centres(spark, out)).exceptAll(K.assign_clusters(spark, d)).isEmpty()
+    path = os.path.join(out, "points.txt")
+    with open(path, "w") as text:
+        text.writelines(f"{v} {v}.5 {v}\n" for v in (1, 2, 3, 21, 22, 23))
+    found = K.cluster_delimited_points(spark, path).collect()
+    assert {r["_c0"]: r["cluster_id"] for r in found} == {1: 0, 2: 0, 3: 0, 21: 1, 22: 1, 23: 1}
+
+
+def test_views_answer_sql(spark):
+    d = data_dir("sf0.001")
+    assert open_views(spark, d) == ["ticks", "hourly_bars", "trading_days", "instruments"]
+    both = spark.sql("SELECT (SELECT sum(quantity) FROM ticks) AS ticks, (SELECT sum(volume) FROM hourly_bars) AS bars, "
+                     "(SELECT count(DISTINCT trade_date) = max(day_index) FROM trading_days) AS numbered").first()
+    assert both["ticks"] == both["bars"] and both["numbered"]
+
+
 def test_kmeans_golden_points(spark):
     pts = spark.createDataFrame([(i, float(v), float(v), float(v)) for i, v in enumerate([1, 2, 3, 21, 22, 23])],
                                 "point_id long, c0 double, c1 double, c2 double")
-    _, centres = K.fit_clusters(pts, 2)
-    assert np.allclose(centres, [(2, 2, 2), (22, 22, 22)])
+    assert np.allclose(K.fit_clusters(pts, 2), [(2, 2, 2), (22, 22, 22)])
+    assert np.allclose(K.settle_centres(pts, [(20.0, 0.0, 0.0), (25.0, 25.0, 25.0)]), [(2, 2, 2), (22, 22, 22)])
 
 
 def test_kmeans_fit_is_a_fixed_point(spark):

@@ -10,13 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted texts of the raw fields. Each pattern admits only dates and times that exist, so a row
-# filter can test the text alone and leave the parsing to the rows that pass.
+# filter can test the text alone and leave the parsing to the rows that pass. They end in \z, as $ would let a
+# line break follow.
 _MONTH_DAY = (r"(?:(?:0?[13578]|1[02]){0}(?:0?[1-9]|[12]\d|3[01])|(?:0?[469]|11){0}(?:0?[1-9]|[12]\d|30)"
               r"|0?2{0}(?:0?[1-9]|1\d|2[0-8]))")
 _LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
-MATURITY_TEXT = rf"^(?:{_MONTH_DAY.format('/')}/\d{{4}}|0?2/29/{_LEAP_YEAR})$"         # month/day/year, e.g. 9/16/2016
-TRADE_DATE_TEXT = rf"^(?:\d{{4}}:{_MONTH_DAY.format(':')}|{_LEAP_YEAR}:0?2:29)$"       # year:month:day, e.g. 2016:05:02
-CLOCK_TEXT = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?s:.{4})$"                          # HH:MM:SS and four more characters
+MATURITY_TEXT = rf"^(?:{_MONTH_DAY.format('/')}/\d{{4}}|0?2/29/{_LEAP_YEAR})\z"         # month/day/year, e.g. 9/16/2016
+TRADE_DATE_TEXT = rf"^(?:\d{{4}}:{_MONTH_DAY.format(':')}|{_LEAP_YEAR}:0?2:29)\z"       # year:month:day, e.g. 2016:05:02
+CLOCK_TEXT = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?s:.{4})\z"                          # HH:MM:SS and four more characters
 
 
 def _col(c: Column | str) -> Column:

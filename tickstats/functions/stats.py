@@ -10,14 +10,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def varies(value: Column | str, beside: Column | str | None = None) -> Column:
+    """Whether a column has two different values in a group, of the rows where ``beside`` is known too.
+
+    Spread computed from sums won't do: merging the partial sums of several
+    partitions can leave a constant column with a tiny spread.
+    """
+    v = _col(value) if beside is None else F.when(_col(beside).isNotNull(), _col(value))
+    return F.coalesce(F.min(v) < F.max(v), F.lit(False))
+
+
 def pearson(y: Column | str, x: Column | str) -> Column:
     """Pearson correlation over rows where both sides are non-NULL.
 
-    NULL with fewer than two pairs or a constant side. Unlike ``corr``, this
-    never raises a division-by-zero error under ANSI mode.
+    NULL with fewer than two pairs or a constant side, and exactly 1 or -1 for
+    two pairs, where floating sums may miss that by an ulp.
     """
     yc, xc = _col(y), _col(x)
-    return F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
+    r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
+    return F.when(varies(yc, xc) & varies(xc, yc), F.when(F.regr_count(yc, xc) == 2, F.signum(F.regr_sxy(yc, xc))).otherwise(r))
+
+
+def pearson_sql(y: str, x: str) -> str:
+    """DuckDB form of ``pearson``."""
+    spread = lambda v, beside: f"min({v}) FILTER (WHERE {beside} IS NOT NULL) < max({v}) FILTER (WHERE {beside} IS NOT NULL)"
+    return (f"(CASE WHEN {spread(y, x)} AND {spread(x, y)} THEN CASE WHEN regr_count({y}, {x}) = 2 THEN sign(regr_sxy({y}, {x})) "
+            f"ELSE regr_sxy({y}, {x}) / nullif(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0) END END)")
 
 
 def regularized_beta(x: Column, a: Column | float, b: Column | float) -> Column:

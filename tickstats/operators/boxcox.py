@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.stats import varies
 from tickstats.functions.transforms import boxcox
 
 COARSE = (-50, 50, 10)      # integer grid -50..50, divided by 10: powers -5.0..5.0
@@ -27,7 +28,7 @@ def _profile(values: DataFrame, col: str, lo: int, hi: int, scale: int) -> DataF
     lam = F.col("i") / F.lit(float(scale))
     return (grid.groupBy("i")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log("x")).alias("sum_log"),
-                 F.var_pop(boxcox("x", lam)).alias("var"))
+                 F.when(varies("x"), F.var_pop(boxcox("x", lam))).alias("var"))
             .select((F.col("i") / F.lit(float(scale))).alias("lambda"), "i", "n",
                     F.when(F.col("var") > 0,
                            (F.col("i") / F.lit(float(scale)) - 1) * F.col("sum_log")

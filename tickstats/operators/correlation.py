@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats import CONTRACT, KEY
-from tickstats.functions.stats import pearson, slope_test_pvalue, slope_test_pvalue_less
+from tickstats.functions.stats import pearson, slope_test_pvalue, slope_test_pvalue_less, varies
 from tickstats.operators.bars import HOURS
 
 MIN_DAYS = 30
@@ -31,11 +31,9 @@ def daily_correlation(hourly: DataFrame) -> DataFrame:
     """
     complete = F.col("volatility").isNotNull()
     y, x = F.when(complete, F.col("volatility")), F.when(complete, F.col("volume").cast("double"))
-    # Two distinct points correlate at exactly +1 or -1; floating sums may miss that by an ulp.
-    two = (F.regr_count(y, x) == 2) & (F.regr_sxx(y, x) > 0) & (F.regr_syy(y, x) > 0)
     return (hourly.groupBy(*KEY)
             .agg(F.count(F.when(complete, 1)).cast("int").alias("n_pairs"),
-                 F.when(two, F.signum(F.regr_sxy(y, x))).otherwise(pearson(y, x)).alias("correlation")))
+                 pearson(y, x).alias("correlation")))
 
 
 def daily_correlation_zero_fill(hourly: DataFrame, hours: list[int] = HOURS) -> DataFrame:
@@ -122,16 +120,20 @@ def active_period(daily: DataFrame, lo: float = BAND[0], hi: float | None = BAND
 def fit_trend(points: DataFrame, x: str, y: str = "correlation") -> DataFrame:
     """Least squares of ``y`` on ``x`` per contract over rows with both known.
 
-    Returns ``n_points``, ``slope``, ``intercept`` and the regression sums.
+    Returns ``n_points``, ``slope``, ``intercept`` and the regression sums. A
+    constant ``x`` has no line; a constant ``y`` has a flat one. Either has a
+    spread of exactly zero.
     """
     xs = F.col(x).cast("double")
     ys = F.col(y)
+    x_varies, y_varies = varies(xs, ys), varies(ys, xs)
+    spread = lambda condition, value: F.when(condition, value).otherwise(F.lit(0.0))
     return (points.groupBy(*CONTRACT)
             .agg(F.regr_count(ys, xs).alias("n_points"),
-                 F.regr_slope(ys, xs).alias("slope"),
-                 F.regr_intercept(ys, xs).alias("intercept"),
-                 F.regr_sxx(ys, xs).alias("sxx"), F.regr_syy(ys, xs).alias("syy"),
-                 F.regr_sxy(ys, xs).alias("sxy")))
+                 F.when(x_varies, spread(y_varies, F.regr_slope(ys, xs))).alias("slope"),
+                 F.when(x_varies, F.when(y_varies, F.regr_intercept(ys, xs)).otherwise(F.min(F.when(xs.isNotNull(), ys)))).alias("intercept"),
+                 spread(x_varies, F.regr_sxx(ys, xs)).alias("sxx"), spread(y_varies, F.regr_syy(ys, xs)).alias("syy"),
+                 spread(x_varies & y_varies, F.regr_sxy(ys, xs)).alias("sxy")))
 
 
 def with_trend_test(trends: DataFrame, one_sided: bool = False) -> DataFrame:

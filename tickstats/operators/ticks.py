@@ -114,7 +114,7 @@ def repair_rows(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     listed = instruments.groupBy(plain("instrument").alias("_plain")).agg(F.array_sort(F.collect_set("instrument")).alias("_listed"))
     rows = trade_file_rows(raw).distinct().join(F.broadcast(listed), plain("product_name") == F.col("_plain"), "left")
     ticker = F.when(F.array_contains("_listed", F.col("product_name")), F.col("product_name")).otherwise(F.get("_listed", F.lit(0)))
-    iso, short = F.col("maturity_text").rlike(r"^\d+-\d+-\d+$"), F.length("time_text") == 8
+    iso, short = F.col("maturity_text").rlike(r"^\d+-\d+-\d+\z"), F.length("time_text") == 8
     typed = (rows.withColumn("instrument", ticker)
              .withColumn("maturity", F.when(iso, trade_date(F.translate("maturity_text", "-", ":"))).otherwise(maturity_date("maturity_text")))
              .withColumn("trade_date", trade_date("date_text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickstats import KEY
 from tickstats.operators.bars import hourly_stats
 from tickstats.operators.calendar import trading_calendar
 from tickstats.operators.ticks import usable_ticks
@@ -20,5 +21,10 @@ def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_stats(load_usable_ticks(spark, data_dir))
 
 
-def calendar_of(daily: DataFrame) -> DataFrame:
-    return trading_calendar(daily)
+def open_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Registers the typed tables of a data folder for `spark.sql`: ``ticks``, ``hourly_bars``, ``trading_days`` and ``instruments``."""
+    hourly = load_hourly(spark, data_dir)
+    views = {"ticks": load_usable_ticks(spark, data_dir), "hourly_bars": hourly, "trading_days": trading_calendar(hourly.select(*KEY).distinct()), "instruments": tables.instruments(spark, data_dir)}
+    for name, table in views.items():
+        table.createOrReplaceTempView(name)
+    return list(views)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickstats import CONTRACT, KEY
 from tickstats.functions.calendar import contract_label
-from tickstats.functions.stats import moments_sql, rounded_sd_sql, slope_pvalue_sql
+from tickstats.functions.stats import moments_sql, pearson_sql, rounded_sd_sql, slope_pvalue_sql
 from tickstats.operators import correlation as C
 from tickstats.operators.bars import daily_from_hourly, hourly_pairs, hourly_stats
 from tickstats.operators.calendar import attach_day_index, contract_day_number, trading_calendar
@@ -61,10 +61,7 @@ cal AS (SELECT trade_date, CAST(row_number() OVER (ORDER BY trade_date) AS INT)
 d AS (SELECT instrument, maturity, trade_date, day_volume, {_VOL} AS day_volatility, day_index
       FROM d0 JOIN cal USING (trade_date)),
 c AS (SELECT instrument, maturity, trade_date, CAST(count(vol) AS INT) AS n_pairs,
-             CASE WHEN regr_count(vol, volume) = 2 AND regr_sxx(vol, volume) > 0 AND regr_syy(vol, volume) > 0
-                  THEN sign(regr_sxy(vol, volume))
-                  ELSE regr_sxy(vol, volume) / nullif(sqrt(regr_sxx(vol, volume) * regr_syy(vol, volume)), 0)
-             END AS correlation
+             {pearson_sql("vol", "volume")} AS correlation
       FROM h GROUP BY ALL),
 mh AS (SELECT instrument, maturity, count(*) AS n_days FROM d GROUP BY ALL HAVING count(*) >= 30),
 q AS (SELECT instrument, maturity, quantile_cont(day_volume, 0.6) AS q_lo, quantile_cont(day_volume, 0.9) AS q_hi
@@ -73,7 +70,8 @@ a AS (SELECT d.*, q_lo, q_hi FROM d JOIN q USING (instrument, maturity)
       WHERE day_volume > q_lo AND day_volume < q_hi),
 tr AS (SELECT mh.instrument, mh.maturity, mh.n_days, count(ac.correlation) AS n_points,
               regr_slope(ac.correlation, ac.day_index) AS slope, regr_intercept(ac.correlation, ac.day_index) AS intercept,
-              regr_sxx(ac.correlation, ac.day_index) AS sxx, regr_syy(ac.correlation, ac.day_index) AS syy,
+              regr_sxx(ac.correlation, ac.day_index) AS sxx,
+              CASE WHEN min(ac.correlation) < max(ac.correlation) THEN regr_syy(ac.correlation, ac.day_index) ELSE 0 END AS syy,
               regr_sxy(ac.correlation, ac.day_index) AS sxy
        FROM mh LEFT JOIN (SELECT a.*, c.correlation FROM a JOIN c USING (instrument, maturity, trade_date)) ac
             USING (instrument, maturity)
@@ -177,7 +175,8 @@ dn AS (SELECT instrument, maturity, trade_date,
               row_number() OVER (PARTITION BY instrument, maturity ORDER BY trade_date) AS day_number FROM d),
 f AS (SELECT mh.instrument, mh.maturity, count(x.correlation) AS n_points,
              regr_slope(x.correlation, x.day_number) AS slope, regr_intercept(x.correlation, x.day_number) AS intercept,
-             regr_sxx(x.correlation, x.day_number) AS sxx, regr_syy(x.correlation, x.day_number) AS syy,
+             regr_sxx(x.correlation, x.day_number) AS sxx,
+             CASE WHEN min(x.correlation) < max(x.correlation) THEN regr_syy(x.correlation, x.day_number) ELSE 0 END AS syy,
              regr_sxy(x.correlation, x.day_number) AS sxy
       FROM mh LEFT JOIN (SELECT dn.*, c.correlation FROM dn JOIN c USING (instrument, maturity, trade_date)) x
            USING (instrument, maturity) GROUP BY ALL),

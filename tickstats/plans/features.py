@@ -271,35 +271,29 @@ def audit_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     Null counts are over all trade-file rows after parsing; holiday and
     calendar checks run on the rows left after holiday removal; late rows
     carry a date other than their file name's; repeated rows are rows minus
-    distinct rows over the raw columns, compared through a 128-bit
-    fingerprint so the shuffle carries 16 bytes per row.
+    distinct rows over the raw columns. The ticks are read once and first
+    counted by a 128-bit fingerprint, then by date and by the rules they break;
+    every check adds up that small table.
     """
-    raw = trade_file_rows(tables.trades(spark, data_dir))
-    holidays = tables.holidays(spark, data_dir)
-    parsed = parse_ticks(raw, keep=("source_file",))
-    file_date = F.try_to_date(F.regexp_extract("source_file", r"Trades_(\d{4}_\d{2}_\d{2})", 1), "yyyy_MM_dd")
     raw_cols = ["product_name", "maturity_text", "date_text", "time_text", "price", "quantity", "source_file"]
-    fingerprint = F.struct(F.xxhash64(*raw_cols).alias("a"), F.xxhash64(F.lit("salt"), *raw_cols).alias("b"))
-    counts = parsed.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in
-          ["instrument", "maturity", "trade_date", "ts", "price", "quantity"]],
-        F.count_if(F.col("trade_date").isNotNull() & file_date.isNotNull() & (F.col("trade_date") != file_date))
-        .alias("late_rows"))
-    repeated = raw.agg((F.count(F.lit(1)) - F.countDistinct(fingerprint)).alias("repeated_rows"))
-    kept = exclude_holidays(parsed, holidays)
-    usable = load_usable_ticks(spark, data_dir)
-    cal = usable.select("trade_date").distinct()
-    holiday_rows = kept.join(F.broadcast(holidays.select(F.col("holiday_date").alias("trade_date"))),
-                             "trade_date", "left_semi").agg(F.count(F.lit(1)).alias("holiday_rows"))
-    unmatched = kept.join(F.broadcast(cal), "trade_date", "left_anti").agg(F.count(F.lit(1)).alias("unmatched_day_index"))
-    checks = ["null_instrument", "null_maturity", "null_trade_date", "null_ts", "null_price", "null_quantity",
-              "late_rows"]
-
-    def long(df, names):
-        return df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("violations"))
-                                            for n in names])))
-    return (long(counts, checks).unionByName(long(repeated, ["repeated_rows"]))
-            .unionByName(long(holiday_rows, ["holiday_rows"])).unionByName(long(unmatched, ["unmatched_day_index"])))
+    prints = [F.xxhash64(F.lit(seed), *raw_cols).alias(c) for seed, c in enumerate(("_a", "_b"))]
+    raw = trade_file_rows(tables.trades(spark, data_dir)).select("*", *prints)
+    file_date = F.try_to_date(F.regexp_extract("source_file", r"Trades_(\d{4}_\d{2}_\d{2})", 1), "yyyy_MM_dd")
+    missing = ["instrument", "maturity", "trade_date", "ts", "price", "quantity"]
+    rules = {f"null_{c}": F.col(c).isNull() for c in missing} | {"late_rows": F.coalesce(F.col("trade_date") != file_date, F.lit(False))}
+    rows = parse_ticks(raw, keep=("source_file", "_a", "_b")).select("_a", "_b", "trade_date", *(broken.alias(name) for name, broken in rules.items()))
+    by_date = (rows.groupBy("_a", "_b", "trade_date", *rules).agg(F.count(F.lit(1)).alias("n_rows"))
+               .groupBy("trade_date", *rules).agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))).persist(StorageLevel.MEMORY_AND_DISK)
+
+    holidays = tables.holidays(spark, data_dir).select(F.col("holiday_date").alias("trade_date")).distinct()
+    kept = exclude_holidays(by_date, tables.holidays(spark, data_dir))
+    usable = kept.where(~(F.col("null_instrument") | F.col("null_maturity") | F.col("null_ts"))).select("trade_date").distinct()
+    total = lambda table, name, value: table.agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("violations")).select(F.lit(name).alias("check"), "violations")
+    counts = by_date.agg(*(F.coalesce(F.sum(F.when(F.col(name), F.col("n_rows"))), F.lit(0)).cast("bigint").alias(name) for name in rules),
+                         F.coalesce(F.sum(F.col("n_rows") - F.col("n_distinct")), F.lit(0)).cast("bigint").alias("repeated_rows"))
+    found = counts.select(F.inline(F.array(*(F.struct(F.lit(n).alias("check"), F.col(n).alias("violations")) for n in (*rules, "repeated_rows")))))
+    return (found.unionByName(total(kept.join(holidays, "trade_date", "left_semi"), "holiday_rows", "n_rows"))
+            .unionByName(total(kept.join(usable, "trade_date", "left_anti"), "unmatched_day_index", "n_rows")))
 
 
 AUDIT_TICKS_SQL = "WITH " + USABLE_TICKS_SQL + """,

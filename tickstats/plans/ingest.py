@@ -8,6 +8,10 @@ reads the ticks once. It writes into a fresh folder of its own,
 Readers keep the committed attempts only, so a run stopped at any point and
 restarted leaves exactly the rows of one uninterrupted run, and nothing is ever
 deleted. File names stay in Spark tables; the driver sees counts only.
+
+A new file never arrives before one that is already committed. So a run reads only
+rows that are no older than the last committed arrival, or whose arrival is
+unknown, and Parquet's statistics let it skip the rest of the history.
 """
 
 from __future__ import annotations
@@ -17,17 +21,18 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats import KEY
 from tickstats.functions.stats import exact_moment_aggs, merge_moment_aggs, rounded_sd_from_moments
 from tickstats.operators import ticks as T
+from tickstats.operators.numbering import numbered
 from tickstats.session import new_run_dir, store_dir
 from tickstats.sources import tables
 from tickstats.sources.files import read_snapshot, write_snapshot
 
-LOG_SCHEMA = "batch bigint, attempt string, file string"
+LOG_SCHEMA = "batch bigint, attempt string, file string, received_at timestamp_ntz"
 SNAPSHOT_SCHEMA = ("source_file string, instrument string, maturity date, trade_date date, ts timestamp_ntz, price double, "
                    "quantity int")
 STATE_SCHEMA = ("instrument string, maturity date, trade_date date, tick_count bigint, volume bigint, price_n bigint, "
@@ -43,10 +48,8 @@ def trade_files(raw: DataFrame) -> DataFrame:
 
 def scan_trade_files(spark: SparkSession, data_dir: str, skip: int = 0) -> DataFrame:
     """Trade files in name order, the first ``skip`` left out, with position, rows and arrival time."""
-    files = trade_files(tables.trades(spark, data_dir))
-    ranked = files.withColumn("_pos", F.row_number().over(Window.orderBy("file_name")))
-    return (ranked.where(F.col("_pos") > skip)
-            .select("file_name", (F.col("_pos") - skip).cast("int").alias("position"), "n_rows",
+    return (numbered(trade_files(tables.trades(spark, data_dir)), "file_name").where(F.col("position") > skip)
+            .select("file_name", (F.col("position") - skip).cast("int").alias("position"), "n_rows",
                     F.col("received_at").cast("timestamp_ntz").alias("received_at")))
 
 
@@ -82,19 +85,21 @@ class NewFiles:
     def __init__(self, raw: DataFrame, store: str, max_files: int | None):
         self.store, self.attempt = store, "a" + uuid.uuid4().hex[:12]
         log = _read_log(raw.sparkSession, store)
+        self.batch, last = log.agg(F.coalesce(F.max("batch"), F.lit(-1)) + 1, F.max("received_at")).first()
+        if last is not None:
+            raw = raw.where(F.col("received_at").isNull() | (F.col("received_at") >= F.lit(last)))
         files = trade_files(raw).join(log.select(F.col("file").alias("file_name")), "file_name", "left_anti")
         if max_files is not None:
             files = files.orderBy(F.col("received_at").asc_nulls_last(), "file_name").limit(max_files)
-        self.files = files.select("file_name").persist(StorageLevel.MEMORY_AND_DISK)
-        self.batch = log.agg(F.coalesce(F.max("batch"), F.lit(-1)) + 1).first()[0]
-        self.rows = raw.join(self.files, F.col("source_file") == F.col("file_name"), "left_semi")
+        self.files = files.select("file_name", F.col("received_at").cast("timestamp_ntz").alias("received_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = raw.join(self.files.select("file_name"), F.col("source_file") == F.col("file_name"), "left_semi")
 
     def folder(self, name: str) -> str:
         return os.path.join(self.store, name, f"batch={self.batch}", f"attempt={self.attempt}")
 
     def commit(self) -> None:
         """One log file, which appears whole or not at all."""
-        (self.files.select(F.lit(self.batch).alias("batch"), F.lit(self.attempt).alias("attempt"), F.col("file_name").alias("file"))
+        (self.files.select(F.lit(self.batch).alias("batch"), F.lit(self.attempt).alias("attempt"), F.col("file_name").alias("file"), "received_at")
          .coalesce(1).write.mode("append").json(os.path.join(self.store, "commits")))
 
 

@@ -79,9 +79,3 @@ def export_table(df: DataFrame, folder: str, stem: str, as_of: dt.date | None) -
     path = os.path.join(folder, export_name(stem, as_of))
     df.write.mode("overwrite").option("sep", "\t").option("header", "true").csv(path)
     return path
-
-
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose tables to SQL under their names as temporary views."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

@@ -1,8 +1,9 @@
 """Hourly bars maintained by Structured Streaming from capture files as they arrive.
 
 Ticks are grouped into one-hour tumbling event-time windows per contract. A
-watermark of seven days keeps each window's state open long enough for ticks
-that arrive in a later file to update their own hour. The query runs in
+watermark of seven days, or of `needed_lateness` where files are later than that,
+keeps each window's state open long enough for ticks that arrive in a later file
+to update their own hour. The query runs in
 update mode: every micro-batch emits the bars its ticks changed, and the sink
 appends them, tagged with the batch id, into a folder of its own per batch
 and attempt. The current bar of a key is its row from the latest batch, so a
@@ -16,7 +17,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstats.functions.stats import exact_moment_aggs, rounded_sd_from_moments
@@ -38,6 +39,18 @@ def usable_stream_ticks(raw: DataFrame, holiday_dates: list[dt.date]) -> DataFra
     return complete
 
 
+def needed_lateness(raw: DataFrame, arrival: Column, least_days: int = 7) -> str:
+    """How far behind the newest tick seen so far any usable tick of ``raw`` arrives, in whole days and ``least_days`` at least.
+
+    Ticks are compared with those that arrived up to the end of the same day, so
+    the window runs over one row per day of arrival.
+    """
+    days = (parse_ticks(raw.select("*", F.to_date(arrival).alias("_day")), keep=("_day",)).where(F.col("ts").isNotNull())
+            .groupBy("_day").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last")))
+    behind = F.date_diff(F.max("last").over(Window.orderBy("_day")), F.col("first"))
+    return f"{max(least_days, (days.select(behind.alias('behind')).agg(F.max('behind')).first()[0] or 0) + 1)} days"
+
+
 def hourly_bar_updates(raw: DataFrame, holiday_dates: list[dt.date], lateness: str = "7 days") -> DataFrame:
     """Streaming aggregate of the ticks into hourly bars with mergeable moments."""
     ticks = usable_stream_ticks(raw, holiday_dates).withColumn("event_time", F.col("ts").cast("timestamp"))
@@ -54,7 +67,7 @@ def hourly_bar_updates(raw: DataFrame, holiday_dates: list[dt.date], lateness: s
 
 
 def run_hourly_bars(spark: SparkSession, landing: str, schema, holiday_dates: list[dt.date], checkpoint: str,
-                    sink: str, files_per_trigger: int | None = None) -> None:
+                    sink: str, files_per_trigger: int | None = None, lateness: str = "7 days") -> None:
     """Process every file now in ``landing`` (oldest first) and stop; rerun to continue.
 
     ``files_per_trigger`` bounds a micro-batch; without it, one takes all new files.
@@ -66,7 +79,7 @@ def run_hourly_bars(spark: SparkSession, landing: str, schema, holiday_dates: li
         target = os.path.join(sink, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:12]}")
         batch.write.mode("errorifexists").parquet(target)
 
-    query = (hourly_bar_updates(raw, holiday_dates).writeStream.outputMode("update")
+    query = (hourly_bar_updates(raw, holiday_dates, lateness).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
              .trigger(availableNow=True).start())
     query.awaitTermination()
