@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tickstats.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, BytePairCoder, read_ranks
 from tickstats.llm.components import connected_components
 from tickstats.llm.fingerprints import likeness, weighted_signature, with_fingerprint
-from tickstats.llm.language_id import identify_languages
+from tickstats.llm.language_id import identify_languages, page_languages
 from tickstats.llm.main_text import extract_main_text
-from tickstats.llm.mixing import PRIMES, mix_sources
+from tickstats.llm.mixing import grid_sides, mix_sources, permuted, source_targets
 from tickstats.llm.near_duplicates import near_duplicates
 from tickstats.llm.outliers import judge_quality, text_counts
 from tickstats.llm.personal_data import KINDS, find_personal_data, masked
@@ -86,6 +86,15 @@ def test_language_evidence(spark):
     assert found[100].language == "fr" and found[101].language == "en" and found[101].accepted and not found[102].accepted
 
 
+def test_language_of_pages_from_markup_and_address(spark):
+    text = {"es": "la casa de la playa ", "it": "la casa di la festa "}
+    page = '<html {}><body><article><p>{}</p></article></body></html>'
+    rows = [(f"http://w{i % 5}.{c}/{i}", page.format(f'lang="{c}"', text[c] * 20), "x") for i in range(20) for c in text]
+    rows += [("http://new.it/1", page.format("", "la casa"), "x"), ("http://new.net/2", page.format("class=a lang='es-MX'", "la casa"), "x"), (None, None, "x")]
+    found = {r.url: (r.language, r.prior) for r in page_languages(spark.createDataFrame(rows, "url string, html string, prior string")).collect()}
+    assert found["http://new.it/1"] == ("it", "x") and found["http://new.net/2"] == ("es", "x") and found[None] == ("und", "x") and len(found) == 43
+
+
 def test_rare_and_undeclared_languages_are_kept(spark):
     english, greek, thai = "the cat and the dog were in the house with the bird ", "η γάτα και ο σκύλος ήταν στο σπίτι με το πουλί ", "แมวและสุนัขอยู่ในบ้าน"
     rows = [(i, english * 2, "en", "h") for i in range(3000)] + [(5000, greek * 20, "el", "h"), (5001, greek, None, "h"), (5002, thai, "th", "h")]
@@ -182,7 +191,34 @@ def test_mix_meets_targets_without_overuse(spark):
     assert all(n <= 3 * sizes[row][0] for row, n in used.items())
     for t in targets.collect():
         assert abs(sum(n for row, n in used.items() if sizes[row][1] == t.source) - t.target) <= max(200, 0.03 * t.target)
-    assert all(p % d for p in PRIMES for d in range(2, 65537))
+
+
+def test_targets_equal_filling_by_hand(spark):
+    rng = random.Random(21)
+    for _ in range(4):
+        sizes = {rng.choice("abcdefgh") + str(i): rng.choice([0, 3, 50, 1000, 70000]) for i in range(7)} | {None: 40}
+        order = sorted(sizes, key=lambda s: (s is None, s or ""))
+        weight, capped = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}, set()
+        while True:  # share out, cap, and share out again what the capped ones leave
+            rest = sum(sizes.values()) - sum(3 * sizes[s] for s in capped)
+            share = {s: 3 * sizes[s] if s in capped else rest * weight[s] / sum(weight[x] for x in order if x not in capped) for s in order}
+            over = {s for s in order if share[s] > 3 * sizes[s] + 1e-9}
+            if not over:
+                break
+            capped |= over
+        found = {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()}
+        assert found.keys() == share.keys() and all(abs(found[s] - share[s]) < 1e-6 * max(1, share[s]) for s in share)
+
+
+def test_slots_reach_every_block_once_for_any_number_of_blocks(spark):
+    for blocks in (1, 2, 3, 7, 100, 997):
+        rows, columns = grid_sides(F.lit(blocks).cast("long"))
+        cells = spark.range(1).select((rows * columns).alias("n")).first()["n"]
+        found = spark.range(cells).select(permuted(F.col("id"), rows, columns, F.lit(3)).alias("block")).collect()
+        assert sorted(r["block"] for r in found) == list(range(cells)) and blocks <= cells < blocks + int(blocks ** 0.5) + 2
+    rows, columns = grid_sides(F.lit(10 ** 12 + 1).cast("long"))
+    far = spark.range(1000).select(permuted(F.col("id") * 1_000_000_000, rows, columns, F.lit(3)).alias("block"))
+    assert far.distinct().where("block BETWEEN 0 AND 1000002000000").count() == 1000
 
 
 def test_classifier_finds_held_out_junk(spark):

@@ -7,7 +7,7 @@ lowest rank. A merge changes three leaves at most (the removed position, the
 merged one and its left neighbour), so it costs a logarithmic number of node
 updates. Pieces of similar length share one array of trees and merge in step.
 
-Encoded pieces are remembered per Python worker up to `REMEMBERED` entries.
+Encoded pieces are remembered per Python worker, up to `REMEMBERED_BYTES`.
 The rank file is read on the driver and broadcast; its size is fixed.
 """
 
@@ -29,7 +29,8 @@ from tickstats.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 400_000
+REMEMBERED_BYTES, ENTRY_BYTES = 24 << 20, 160  # an entry's strings, and what Python adds to them
+MERGED_AT_ONCE = 1 << 17
 NONE = np.iinfo(np.int64).max
 
 
@@ -52,6 +53,7 @@ class BytePairCoder:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens, or NONE; a right token of -1 is the end of the piece."""
@@ -108,8 +110,6 @@ class BytePairCoder:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encodes pieces that are not yet known."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         widths: dict[int, list[str]] = {}
         for piece in pieces:
             whole = self.ranks.get(raw := piece.encode())
@@ -118,7 +118,7 @@ class BytePairCoder:
             else:
                 widths.setdefault(1 << (len(raw) - 1).bit_length(), []).append(piece)
         for width, own in widths.items():
-            step = max(1, (1 << 20) // width)
+            step = max(1, MERGED_AT_ONCE // width)
             for k in range(0, len(own), step):
                 part = own[k:k + step]
                 self.known.update(zip(part, self._merge([p.encode() for p in part], width)))
@@ -127,9 +127,12 @@ class BytePairCoder:
         """Token ids of each text."""
         split = [self.split.findall(text) for text in texts]
         new = set().union(*split)
-        if len(self.known) + len(new) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
-        self.learn(new.difference(self.known))
+            self.held = 0
+        new.difference_update(self.known)
+        self.learn(new)
+        self.held += sum(map(len, new)) * 2 + len(new) * ENTRY_BYTES
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
 
     def decode(self, ids: np.ndarray) -> bytes:

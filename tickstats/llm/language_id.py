@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstats.llm.main_text import extract_main_text
 from tickstats.llm.word_hashes import text_slices
 from tickstats.session import shared_dir
 from tickstats.sources.tables import read_table
@@ -133,12 +134,12 @@ def identify_languages(docs: DataFrame, text_column: str = "text", declared_colu
     host = F.coalesce(F.col(host_column), F.lit("")) if host_column else F.lit("")
     codes, profiles = language_profiles(docs, text_column, declared)
     priors, corpus = host_priors(docs, host, declared, codes)
-    priors = priors.withColumnRenamed("host", "_host").checkpoint()
+    priors = priors.withColumnsRenamed({"host": "_host", "prior": "_prior"}).checkpoint()
     if priors.count() <= BROADCAST_HOSTS:
         priors = F.broadcast(priors)
-    rows = (docs.select(F.col(text_column).alias("_text"), declared.alias("_declared"), suffix.alias("_suffix"), host.alias("_host"), *kept)
+    rows = (docs.select(F.col(text_column).alias("_text"), declared.alias("_declared"), suffix.alias("_suffix"), host.alias("_host"), *(F.col(f"`{c}`") for c in kept))
             .join(priors, "_host", "left"))
-    rows = rows.select("_text", "_declared", "_suffix", F.col("prior").alias("_prior"), *(F.col(f"`{c}`") for c in kept))
+    rows = rows.select("_text", "_declared", "_suffix", "_prior", *(F.col(f"`{c}`") for c in kept))
     table = spark.sparkContext.broadcast(np.ascontiguousarray(profiles.T))
     names = np.array(codes)
 
@@ -185,6 +186,19 @@ def identify_languages(docs: DataFrame, text_column: str = "text", declared_colu
     return rows.mapInArrow(score, schema)
 
 
+def page_languages(pages: DataFrame) -> DataFrame:
+    """All rows and columns of `pages` (url, html and others), with `language`, `confidence` and `accepted`.
+
+    The visible main text speaks together with the language that the markup
+    declares, the suffix of the address and the pages of the same host.
+    """
+    markup = F.nullif(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1), F.lit(""))
+    host = F.nullif(F.lower(F.regexp_extract("url", r"://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    held = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("page"), "url", "html", markup.alias("markup"), host.alias("host"))
+    found = identify_languages(extract_main_text(held).drop("html"), "text", "markup", "host", "host")
+    return found.select("page.*", "language", "confidence", "accepted")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, and whether it is in a known language at all."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")

@@ -10,12 +10,15 @@
    close to the targets.
 4. A source's slots are numbered through all shards. Slot numbers run through
    pseudorandom permutations of the source's block numbers, a new one for every
-   pass, so no block is taken again before all others have been.
+   pass, so no block is taken again before all others have been. A permutation
+   works on the cells of a grid with as many cells as blocks, or a few more; the
+   slots of the cells left over stay empty.
 5. Slots and blocks are joined by source and block number.
 
 All draws are hashes of the seed, so a rerun gives the same mix. Packing needs
 running sums over a source; they are taken per bucket of documents and then
-within buckets, so a source with a third of all rows is spread over many tasks.
+within buckets, so a source with a third of all rows is spread over many tasks. Slots are
+numbered in the same way, by runs of shards.
 """
 
 from __future__ import annotations
@@ -29,9 +32,8 @@ from tickstats.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 CAP = 3
 BLOCK, SHARD_SLOTS, BUCKETS = 64, 4096, 1024
+RUN_SHARDS = 32
 WORD = r"[^\x20\x09-\x0D]++"
-#: Primes above any number of blocks; a multiple of one of them permutes the block numbers.
-PRIMES = [4294967311, 4294967357, 4294967371, 4294967377, 4294967387, 4294967389, 4294967459, 4294967477]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = CAP) -> DataFrame:
@@ -68,10 +70,31 @@ def pack(sizes: DataFrame, seed: int) -> DataFrame:
             .select(*sizes.columns, (F.col("offset") + F.col("within")).alias("start")))
 
 
+def grid_sides(blocks: Column) -> tuple[Column, Column]:
+    """Rows and columns of the smallest near-square grid with a cell for each block."""
+    wide = F.greatest(F.lit(1), F.ceil(F.sqrt(blocks.cast("double")))).cast("long")
+    return F.call_function("div", blocks + wide - 1, wide), wide
+
+
+def permuted(number: Column, rows: Column, columns: Column, *key: Column | str) -> Column:
+    """A pseudorandom permutation of the cells 0 to rows * columns - 1, another one for every key.
+
+    Each step turns a row by a hash of its number, or a column likewise, and can be
+    undone. No number grows beyond the grid, so any number of blocks will do.
+    """
+    def step(cell: Column, k: Column) -> Column:
+        row = F.pmod(cell["row"] + F.pmod(F.xxhash64(F.lit(0), *key, k, cell["column"]), rows), rows)
+        column = F.pmod(cell["column"] + F.pmod(F.xxhash64(F.lit(1), *key, k, row), columns), columns)
+        return F.struct(row.alias("row"), column.alias("column"))
+    start = F.struct(F.call_function("div", number, columns).alias("row"), F.pmod(number, columns).alias("column"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(3)), start, step, lambda cell: cell["row"] * columns + cell["column"])
+
+
 def draw_slots(targets: DataFrame, seed: int, block: int = BLOCK, cap: int = CAP) -> DataFrame:
     """The mix as slots: `shard`, `source`, `slot` (numbered within the source), `pass` and `block`."""
-    blocks = F.ceil(F.col("source_size") / block)
-    sources = targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("slots", F.col("target") * F.col("blocks") / F.col("source_size"))
+    rows, columns = grid_sides(F.ceil(F.col("source_size") / block))
+    sources = (targets.where("source_size > 0").withColumns({"rows": rows, "columns": columns}).withColumn("cells", F.col("rows") * F.col("columns"))
+               .withColumn("slots", F.col("target") * F.col("cells") / F.col("source_size")))
     wanted = sources.agg(F.sum("slots")).first()[0] or 0.0
     shards = max(1, -int(-wanted // SHARD_SLOTS))
     share = F.col("slots") / shards
@@ -79,21 +102,23 @@ def draw_slots(targets: DataFrame, seed: int, block: int = BLOCK, cap: int = CAP
     parts = sources.withColumn("sure", F.floor(share)).withColumn("rest", share - F.floor(share))
     parts = parts.withColumn("upper", F.sum("rest").over(by_source)).withColumn("lower", F.col("upper") - F.col("rest")).checkpoint()
     left = parts.agg(F.sum("rest")).first()[0] or 0.0
-    dealt = parts.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    runs = parts.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit((shards - 1) // RUN_SHARDS)))).repartition("source", "run")
+    dealt = runs.withColumn("shard", F.explode(F.sequence(F.col("run") * RUN_SHARDS, F.least(F.lit(shards), (F.col("run") + 1) * RUN_SHARDS) - 1)))
     even = lambda *key: (F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 40)) + 0.5) / (1 << 40)
     # every shard draws as many fractional slots as are left over, the last one rounded at random
     draws = F.floor(F.lit(left) + even(F.lit("draws"), "shard")).cast("int")
     drawn = F.size(F.filter(F.sequence(F.lit(0), draws), lambda d: (d > 0) & (even(F.lit("draw"), "shard", d) * left).between(
         F.col("lower"), F.col("upper"))))
     counts = dealt.withColumn("count", F.col("sure") + drawn)
-    last = F.sum("count").over(Window.partitionBy("source").orderBy("shard"))
-    slots = (counts.withColumn("last", last).where("count > 0")
+
+    earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("source", "run").agg(F.sum("count").alias("in_run"))
+               .select(F.col("source").alias("of"), F.col("run").alias("in"), F.coalesce(F.sum("in_run").over(earlier), F.lit(0)).alias("offset")))
+    last = F.col("offset") + F.sum("count").over(Window.partitionBy("source", "run").orderBy("shard"))
+    slots = (counts.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("run") == F.col("in"))).withColumn("last", last).where("count > 0")
              .withColumn("slot", F.explode(F.sequence(F.col("last") - F.col("count"), F.col("last") - 1)))
-             .where(F.col("slot") < cap * F.col("blocks")).withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))))
-    prime = F.array(*map(F.lit, PRIMES))[F.pmod(F.xxhash64(F.lit(seed), "source", "pass"), F.lit(len(PRIMES))).cast("int")]
-    shift = F.pmod(F.xxhash64(F.lit(seed), F.lit("shift"), "source", "pass"), F.col("blocks"))
-    turned = F.pmod((F.col("slot") % F.col("blocks")) * (prime % F.col("blocks")) + shift, F.col("blocks"))
-    return slots.select("shard", "source", "slot", "pass", turned.alias("block"))
+             .where(F.col("slot") < cap * F.col("cells")).withColumn("pass", F.floor(F.col("slot") / F.col("cells"))))
+    return slots.select("shard", "source", "slot", "pass", permuted(F.col("slot") % F.col("cells"), F.col("rows"), F.col("columns"), F.lit(seed), "source", "pass").alias("block"))
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -133,18 +158,17 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Each pass over a source gives a document at most one row, with the words that
     the pass takes of it, in their order and with the white space between them.
     """
-    numbered = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    packed, _, mix = mix_sources(numbered, id_column="_key")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text", "source", F.xxhash64("doc_id", "text").alias("key"))
+    packed, _, mix = mix_sources(whole, id_column="key")
     ranges = (mix.groupBy("row", "pass").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
-              .join(packed.select("row", F.col("id").alias("_key")), "row").drop("row"))
-    joined = numbered.dropDuplicates(["_key"]).join(ranges, "_key")
+              .join(packed.select("row", F.col("id").alias("key")), "row").drop("row"))
+    joined = whole.dropDuplicates(["key"]).join(ranges, "key")
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*+" + WORD), F.lit(0))
     own = F.transform(F.array(words), lambda ws: F.array_join(F.flatten(F.transform(
         F.col("ranges"), lambda r: F.slice(ws, (r["first"] + 1).cast("int"), (r["last"] - r["first"]).cast("int")))), ""))[0]
-    out = joined.withColumn("text", F.regexp_replace(own, r"\A[\x20\x09-\x0D]++", ""))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*(F.col(f"`{c}`") for c in docs.columns))
+    text = joined.select("doc", F.regexp_replace(own, r"\A[\x20\x09-\x0D]++", "").alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return text.select(*(new[c].alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. A-Z hash like a-z; every other byte stands for
 itself. Hashes depend only on the word, so they agree across tasks, machines
-and runs. Texts are processed in slices of about a megabyte, so memory stays
+and runs. Texts are processed in slices of about a quarter of a megabyte, so memory stays
 bounded however many or however long the texts of an Arrow batch are.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
