@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import tiktoken
@@ -16,7 +17,7 @@ from tickstats.llm.main_text import extract_main_text
 from tickstats.llm.mixing import grid_sides, mix_sources, permuted, source_targets
 from tickstats.llm.near_duplicates import near_duplicates
 from tickstats.llm.outliers import judge_quality, text_counts
-from tickstats.llm.personal_data import KINDS, find_personal_data, masked
+from tickstats.llm.personal_data import KINDS, base_spans, find_personal_data, masked
 from tickstats.llm.quality_classifier import score_quality
 from tickstats.llm.url_filter import filter_urls, site_rule, unfit_site_rules, word_rule
 
@@ -147,6 +148,7 @@ def test_words_repeated_in_place_are_unusual(spark):
 def test_personal_data_and_a_name_that_gives_it_away(spark):
     rng = random.Random(4)
     rows = [f"{prose(rng, 4)} Zorblat mail z@site.org {prose(rng, 4)}" for _ in range(6)] + [prose(rng, 30) for _ in range(40)]
+    rows += [f"é and 5, 4111, 1111, 1112, 300, 1, {prose(rng, 3)}" for _ in range(3)]  # words that stand in other texts too give nothing away
     rows += ["é 4111 1111 1111 1111, 4111 1111 1111 1112, 300.1.1.1 and 1.2.3.4.5"]
     found = find_personal_data(spark.createDataFrame([(t,) for t in rows], "text string"))
     out = {r.text: ([(KINDS[s.kind], s.value) for s in r.spans], r.masked) for r in found.withColumn("masked", masked(found.text, found.spans)).collect()}
@@ -155,6 +157,45 @@ def test_personal_data_and_a_name_that_gives_it_away(spark):
     assert all(out[t] == ([], t) for t in rows[6:-1])
 
 
+def test_unrelated_texts_change_no_verdict(spark):
+    rng = random.Random(14)
+    rows = [f"{name} writes to {name.lower()}@site.org about {prose(rng, 20)}" for name in ("Anbo", "Cidu", "Efga") for _ in range(3)]  # names are made up
+    rows += [prose(rng, 30) for _ in range(30)]
+    found = lambda texts: {r.text: r.spans for r in find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    few = found(rows)
+    many = found(rows + [f"x{i} y{i} z{i}" for i in range(5000)])
+    assert any(s.kind == KINDS.index("term") for spans in few.values() for s in spans) and all(many[t] == few[t] for t in rows)
+
+
+def test_base_spans_and_masks_equal_a_plain_version(spark):
+    rng = random.Random(15)
+    bits = ["é", "a.b@c.org", "x@y", "1.2.3.4", "300.1.1.1", "+49 (30) 1234-567", "4111 1111 1111 1111", "12", " ", "-", "@", ".", "+", "zz@q-r.net.uk", "4222-2222-2222-2", "\n"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(300)]
+    digits = lambda s: [int(c) for c in s if c.isdigit()]
+    luhn = lambda ds: sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(reversed(ds))) % 10 == 0
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15)}
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", base_spans(F.col("text")).alias("spans"))
+    for r in df.withColumn("masked", masked(F.col("text"), F.col("spans"))).collect():
+        want = sorted((m.start(), k, m.end()) for k, (pattern, valid) in enumerate(plain.values()) for m in re.finditer(pattern, r.text) if valid(m.group()))
+        assert [tuple(s)[:3] for s in r.spans] == want, r.text
+        out, at = "", 0
+        for start, kind, end in want:
+            if start >= at or not out:
+                out += r.text[at:start] + f"[{KINDS[kind].upper()}]"
+            at = max(at, end)
+        assert r.masked == out + r.text[at:], r.text
+
+
+def test_a_hundred_thousand_addresses_in_one_text(spark):
+    text = spark.range(1).select(F.expr("array_join(transform(sequence(1, 100000), i -> concat('é user', i, '@site.org')), ' ')").alias("text"))
+    start = time.time()
+    row = text.select("text", base_spans(F.col("text")).alias("spans")).select(F.length(masked(F.col("text"), F.col("spans"))).alias("n")).first()
+    assert row.n == 100_000 * len("é [EMAIL] ") - 1 and time.time() - start < 60
+
+
 def test_a_name_far_from_an_address_that_occurs_once_gives_it_away(spark):
     rng = random.Random(6)
     common = lambda n: " ".join(rng.choices(WORDS, k=n))

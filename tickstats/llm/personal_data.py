@@ -4,11 +4,12 @@ Emails, IP addresses, card numbers and phone numbers are found by pattern and
 checked (card numbers by their check digit). They are the protected entities. A
 term in the same text can reveal an entity even when the entity itself is masked,
 like the name of an address's owner. How strongly it does so is measured over the
-corpus: the pointwise mutual information of term and entity, as a share of the
-information that the entity carries. At 1 the term occurs only with the entity.
-Terms at or above `DISCLOSURE` are marked wherever they stand in a text with that
-entity. The estimate is smoothed towards chance, so entities and terms that occur
-once are judged too, on little evidence.
+corpus, by the information that is still missing once the term is known: the
+negative logarithm of the share of the term's texts that hold the entity. At 0 bits
+the term occurs only with the entity. Terms that leave at most `OPEN_BITS` are marked
+wherever they stand in a text with that entity. Entities and terms that occur once
+are judged too. Texts without the term don't change its verdict, however many
+there are.
 
 Texts without an entity never change. Everything runs as DataFrame functions.
 """
@@ -32,9 +33,9 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Texts' worth of chance company that a term's estimate leans on.
-LEAN = 2.0
-DISCLOSURE = 0.8
+#: Texts without the entity that a term's share is smoothed by, and the bits that a revealing term leaves open at most.
+LEAN = 0.5
+OPEN_BITS = 0.6
 BROADCAST_ROWS = 100_000
 #: Scripts written without spaces, where a run of letters is a sentence; each of their letters is a term.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
@@ -46,20 +47,25 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _sums_before(values: Column, start: Column) -> Column:
-    """For each number of an array, `start` plus the sum of those before it. Appending makes it quadratic; see running_sums."""
+def _before(values: Column, start: Column, join) -> Column:
+    """For each number of an array, `start` joined with those before it. Appending makes it quadratic; see joined_before."""
     empty = F.struct(start.cast("int").alias("at"), F.array().cast("array<int>").alias("out"))
-    return F.aggregate(values, empty, lambda acc, v: F.struct((acc["at"] + v).cast("int").alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out")),
+    return F.aggregate(values, empty, lambda acc, v: F.struct(join(acc["at"], v).cast("int").alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out")),
                        lambda acc: acc["out"])
 
 
-def running_sums(values: Column, block: int = 256) -> Column:
-    """For each number of an array the sum of those before it, in blocks, so long arrays stay cheap."""
+def joined_before(values: Column, join=lambda a, b: a + b, block: int = 256) -> Column:
+    """For each number of an array the sum (or another `join` that starts at 0) of those before it, in blocks, so long arrays stay cheap."""
     def by_block(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, v: (n + v).cast("int")))
-        return F.flatten(F.zip_with(blocks, _sums_before(totals, F.lit(0)), _sums_before))
-    last = F.greatest(F.lit(0), F.floor((F.size(values) - 1) / block)).cast("int")
-    return let(F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * block + 1, F.lit(block))), by_block)
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, v: join(n, v).cast("int")))
+        return F.flatten(F.zip_with(blocks, _before(totals, F.lit(0), join), lambda b, start: _before(b, start, join)))
+    return let(_blocks(values, block), by_block)
+
+
+def _blocks(values: Column, size: int) -> Column:
+    """The array cut into arrays of at most `size` entries."""
+    last = F.greatest(F.lit(0), F.floor((F.size(values) - 1) / size)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * size + 1, F.lit(size)))
 
 
 def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
@@ -67,7 +73,7 @@ def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
     def placed(found: Column) -> Column:
         lengths = F.zip_with(F.transform(found["between"], lambda p: F.length(p)), F.transform(found["matches"], lambda m: F.length(m)),
                              lambda a, b: F.struct(a.alias("gap"), F.coalesce(b, F.lit(0)).alias("size")))
-        return let(lengths, lambda ls: let(running_sums(F.transform(ls, lambda x: x["gap"] + x["size"])), lambda before: F.transform(
+        return let(lengths, lambda ls: let(joined_before(F.transform(ls, lambda x: x["gap"] + x["size"])), lambda before: F.transform(
             found["matches"], lambda m, i: F.struct((before[i] + ls[i]["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                                                     (before[i] + ls[i]["gap"] + ls[i]["size"]).alias("end"), m.alias("value")))))
     found = F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"))
@@ -97,27 +103,36 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.filter(pattern_spans(text, kind, pattern), valid(kind)) for kind, pattern in PATTERNS.items())))
 
 
-def _replaced(text: Column, spans: Column, by) -> Column:
-    """The text with every span replaced by `by(span)`; overlapping spans are one stretch, of the first one's kind."""
-    stretch = "struct<start:int,kind:int,end:int>"
-    def join(acc: Column, s: Column) -> Column:
-        own = F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
-        last = F.element_at(acc, -1)
-        grown = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when((F.size(acc) > 0) & (s["start"] < F.get(acc, F.size(acc) - 1)["end"]),
-                      F.concat(F.slice(acc, F.lit(1), F.greatest(F.lit(0), F.size(acc) - 1)), F.array(grown))).otherwise(F.concat(acc, F.array(own)))
-    merged = F.aggregate(spans, F.array().cast(f"array<{stretch}>"), join)
+def _stretches(spans: Column) -> Column:
+    """Array of (start, end, kind, from): overlapping spans as one stretch of the first one's kind; `from` is where the one before ends."""
+    def joined(ss: Column, reach: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(ss) - 1), lambda i: ss[i]["start"] >= reach[i])
+        def ends(at: Column) -> Column:
+            return F.transform(at, lambda i, k: F.struct(
+                ss[i]["start"].alias("start"), F.coalesce(F.get(reach, F.get(at, k + 1)), F.greatest(F.element_at(reach, -1), F.element_at(ss, -1)["end"])).alias("end"),
+                ss[i]["kind"].alias("kind"), reach[i].alias("from")))
+        return let(first, ends)
+    return let(spans, lambda ss: let(joined_before(F.transform(ss, lambda s: s["end"]), F.greatest), lambda reach: joined(ss, reach)))
+
+
+def _replaced(text: Column, spans: Column, by, block: int = 256) -> Column:
+    """The text with every span replaced by `by(span)`; overlapping spans are one stretch, of the first one's kind.
+
+    Finding a place in a text means counting its characters from the start, so the
+    text is first cut into parts of `block` stretches.
+    """
+    def part(ms: Column) -> Column:
+        start = ms[0]["from"]
+        own = text.substr(start + 1, F.element_at(ms, -1)["end"] - start)
+        return let(own, lambda t: F.array_join(F.transform(ms, lambda m: F.concat(t.substr(m["from"] - start + 1, m["start"] - m["from"]), by(m))), ""))
     def rebuilt(ms: Column) -> Column:
-        parts = F.transform(ms, lambda m, i: F.concat(
-            text.substr(F.coalesce(F.get(ms, i - 1)["end"], F.lit(0)) + 1, m["start"] - F.coalesce(F.get(ms, i - 1)["end"], F.lit(0))), by(m)))
-        return F.concat(F.array_join(parts, ""), text.substr(F.element_at(ms, -1)["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, let(merged, rebuilt)).otherwise(text)
+        return F.concat(F.array_join(F.transform(_blocks(ms, block), part), ""), text.substr(F.element_at(ms, -1)["end"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, let(_stretches(spans), rebuilt)).otherwise(text)
 
 
-def _disclosure(together: Column, texts_with_term: Column, texts_with_entity: Column, texts: int) -> Column:
-    """Share of an entity's information that a term gives away; it grows with `together`."""
-    chance = texts_with_entity / F.lit(texts + 1)
-    return 1 - F.log((together + LEAN * chance) / (texts_with_term + LEAN)) / F.log(chance)
+def _uncertainty(together: Column, texts_with_term: Column) -> Column:
+    """Bits by which a term leaves an entity open; it falls as `together` grows."""
+    return -F.log2(together / (texts_with_term + LEAN))
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -127,7 +142,6 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     company, so one stands for all, and a list of addresses costs no more than one.
     """
     copies = docs.groupBy("text_key").agg(F.count("*").alias("copies")).checkpoint()
-    texts = copies.count()
     held = (docs.withColumn("spans", base_spans(F.col("text"))).where(F.size("spans") > 0).dropDuplicates(["text_key"])
             .select("text_key", F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))).alias("entities"),
                     pattern_spans(_replaced(F.col("text"), F.col("spans"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"])), "term", WORD).alias("words"))
@@ -142,10 +156,10 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
               .groupBy("term").agg(F.round(F.sum("part")).alias("texts_with_term")))
     near = held.select("text_key", F.explode(F.array_distinct(F.transform("words", lambda s: key(s["value"])))).alias("term"))
     most = F.least("texts_with_term", "texts_with_entity")  # a pair is never together more often, so what fails with this is settled
-    disclosure = lambda together: _disclosure(together, F.col("texts_with_term"), F.col("texts_with_entity"), texts)
-    pairs = near.join(spread, "term").join(company, "text_key").where(disclosure(most) >= DISCLOSURE).checkpoint()
+    reveals = lambda together: _uncertainty(together, F.col("texts_with_term")) <= OPEN_BITS
+    pairs = near.join(spread, "term").join(company, "text_key").where(reveals(most)).checkpoint()
     revealing = (pairs.groupBy("company", "texts_with_entity", "term", "texts_with_term").agg(F.count("*").alias("together"))
-                 .where(disclosure(F.col("together")) >= DISCLOSURE))
+                 .where(reveals(F.col("together"))))
     found = pairs.join(revealing, ["company", "texts_with_entity", "term"], "left_semi").select("text_key", "term").distinct()
     places = held.select("text_key", F.explode("words").alias("span")).withColumn("term", key(F.col("span.value")))
     return places.join(found, ["text_key", "term"]).groupBy("text_key").agg(F.collect_list("span").alias("named"))
