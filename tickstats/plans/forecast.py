@@ -21,15 +21,18 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats import CONTRACT, KEY
 from tickstats.functions.calendar import day_of_month, days_to_maturity, weekday
+from tickstats.functions.stats import regularized_beta, varies
 from tickstats.functions.transforms import inverse_boxcox
 from tickstats.operators.additive import SUMMARY_SCHEMA, ModelSpec, fit_additive, score, summary_rows
+from tickstats.operators.bars import daily_from_hourly, observed_hours
 from tickstats.operators.histogram import histogram
 from tickstats.operators.splits import chronological_split, holdout
+from tickstats.plans.common import load_hourly
 from tickstats.plans.features import DEFAULT_SEED, FeatureInputs
 from tickstats.sources import tables
 
@@ -346,3 +349,44 @@ def match_instruments_to_markets(spark: SparkSession, data_dir: str, seed: int =
     return (errors.join(best, "instrument", "left")
             .select("instrument", "market", "own_market", "n_rows", "shape_error",
                     F.coalesce(F.col("market") == F.col("best_market"), F.lit(False)).alias("best")))
+
+
+def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily forecasts of `forecast_upcoming_days` dealt over the day, by how each instrument's volume falls on the hours."""
+    by_hour = load_hourly(spark, data_dir).groupBy("instrument", "hour").agg(F.sum("volume").alias("volume")).persist(StorageLevel.MEMORY_AND_DISK)
+    hours = observed_hours(by_hour)  # at most 24
+    known = by_hour.groupBy("instrument").agg(F.map_from_entries(F.collect_list(F.struct("hour", "volume"))).alias("volumes"), F.sum("volume").alias("total"))
+    hour = F.explode(F.array(*map(F.lit, hours))).alias("hour") if hours else F.explode(F.array().cast("array<int>")).alias("hour")
+    shares = known.select("*", hour).select("instrument", "hour", F.try_divide(
+        F.coalesce(F.try_element_at("volumes", "hour"), F.lit(0)).cast("double"), F.col("total").cast("double")).alias("share"))
+    return (forecast_upcoming_days(spark, data_dir).join(shares, "instrument")
+            .select(*CONTRACT, "forecast_date", F.col("hour").cast("int").alias("hour"), "share", (F.col("share") * F.col("predicted_volume")).alias("predicted_volume")))
+
+
+def volume_surprise_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, how daily volatility depends on the volume that its market's model expects and on what comes on top of it.
+
+    The two slopes come from one regression with an intercept, whose sums are
+    grouped by contract; each has a t-test of zero slope.
+    """
+    inputs = FeatureInputs(spark, data_dir)
+    history = inputs.model_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = score(fit_additive(history, MODELS["2"]), history, keep=KEY + [RESPONSE], out="expected").withColumn("surprise", F.col(RESPONSE) - F.col("expected"))
+    volatility = daily_from_hourly(load_hourly(spark, data_dir)).select(*KEY, "volatility").where(F.col("volatility").isNotNull())
+    days = fitted.join(volatility, KEY)
+    sums = days.groupBy(*CONTRACT).agg(
+        F.count(F.lit(1)).alias("n_days"), varies("volatility").alias("moves"),
+        *(F.regr_sxy(a, b).alias(name) for name, a, b in (("ee", "expected", "expected"), ("ss", "surprise", "surprise"), ("es", "expected", "surprise"),
+                                                          ("ev", "expected", "volatility"), ("sv", "surprise", "volatility"), ("vv", "volatility", "volatility"))))
+    ee, ss, es, ev, sv, vv, n = (F.col(c) for c in ("ee", "ss", "es", "ev", "sv", "vv", "n_days"))
+    spread = ee * ss - es * es
+    slopes = sums.where(n >= 30).withColumn("spread", F.when((ee > 1e-12) & (ss > 1e-12) & (spread > 1e-10 * ee * ss), spread))
+    slope = lambda own, other, cross: F.when(F.col("moves"), (own * other - es * cross) / F.col("spread")).when(F.col("spread").isNotNull(), 0.0)
+    slopes = slopes.withColumns({"expected_slope": slope(ev, ss, sv), "surprise_slope": slope(sv, ee, ev)})
+    left = vv - F.col("expected_slope") * ev - F.col("surprise_slope") * sv
+    noise = F.when(F.col("moves") & (left > 1e-12 * vv), left / (n - 3))
+    def p_value(slope: str, other: Column) -> Column:
+        t2 = F.col(slope) * F.col(slope) * F.col("spread") / (other * noise)
+        return regularized_beta((n - 3) / (n - 3 + t2), (n - 3) / 2.0, 0.5)
+    return slopes.select(*CONTRACT, "n_days", "expected_slope", p_value("expected_slope", ss).alias("expected_p"), "surprise_slope",
+                         p_value("surprise_slope", ee).alias("surprise_p"), (F.abs("surprise_slope") > F.abs("expected_slope")).alias("surprise_stronger"))
