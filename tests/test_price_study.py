@@ -19,7 +19,7 @@ def test_jobs_match_their_sql(spark, job, sql):
 
 
 def test_spikes_are_written_apart(spark, scratch_dir):
-    found = P.screen_price_spikes(spark, data_dir("sf0.001"), out_dir=scratch_dir)
+    found = P.screen_price_spikes(spark, data_dir("sf0.01"), out_dir=scratch_dir)
     ticks = spark.read.parquet(f"{scratch_dir}/ticks")
     assert ticks.where("spike = 'true'").count() == sum(r.n_spikes for r in found.collect()) > 0
     assert ticks.where("spike = 'false'").count() > 0
