@@ -39,6 +39,9 @@ UNFIT_PAIRS = {
     "link farm": ("backlink content link links seo spam", "farm farms"),
     "ad tracking": ("ad ads advert adverts click clicks", "click clicks pixel server servers serving track tracker trackers tracking"),
 }
+#: Pages without a text of their own, by the words of a path segment, side by side.
+EMPTY_PAGES = """cart, checkout, basket, login, log in, logout, log out, signin, sign in, signup, sign up, register, my account, add to cart, lost password,
+    wp login, wp admin, xmlrpc"""
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,17 @@ def word_rule(verdict: str, *words: str) -> Rule:
     return Rule(None, verdict, rf"\A[^/]*(?<![a-z0-9]){side_by_side}(?![a-z0-9])", words, 0)
 
 
+def page_rule(verdict: str, *words: str) -> Rule:
+    """An unnamed rule for paths with a segment of just these `words`, like `/shop/Add-to-Cart.php`; every site rule outranks it."""
+    side_by_side = "[^a-z0-9/]+".join(map(re.escape, words))
+    return Rule(None, verdict, rf"(?is)\A[^/]*+/(?:.*/)?{side_by_side}(?:\.[a-z]+)?(?:/|\Z)", words, 0)
+
+
+def empty_page_rules() -> list[Rule]:
+    """Rules that block forms and baskets, whatever the site."""
+    return [page_rule("block", *words.split()) for words in EMPTY_PAGES.split(",")]
+
+
 def unfit_site_rules() -> list[Rule]:
     """Rules that block every kind of unfit site; each has literal tokens of its own, so few of them run on a URL."""
     pairs = [(a, b) for first, second in UNFIT_PAIRS.values() for a in first.split() for b in second.split() if a != b]
@@ -129,5 +143,5 @@ SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "exampl
 
 def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crawled pages may enter the corpus, judged by their address."""
-    rules = [site_rule(*r) for r in SITE_RULES] + unfit_site_rules()
+    rules = [site_rule(*r) for r in SITE_RULES] + unfit_site_rules() + empty_page_rules()
     return filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
