@@ -9,6 +9,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
+from tickstats.llm import outliers
 from tickstats.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, BytePairCoder, read_ranks
 from tickstats.llm.components import connected_components
 from tickstats.llm.fingerprints import likeness, weighted_signature, with_fingerprint
@@ -19,7 +20,7 @@ from tickstats.llm.near_duplicates import near_duplicates
 from tickstats.llm.outliers import judge_quality, text_counts
 from tickstats.llm.personal_data import KINDS, base_spans, find_personal_data, masked
 from tickstats.llm.quality_classifier import score_quality
-from tickstats.llm.url_filter import filter_urls, site_rule, unfit_site_rules, word_rule
+from tickstats.llm.url_filter import SITE_RULES, empty_page_rules, filter_urls, site_rule, unfit_site_rules, word_rule
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ta", "vi") for b in ("ban", "dor", "fel", "gim", "hut", "jor", "kel", "lum")]
 
@@ -127,6 +128,27 @@ def test_kinds_of_unfit_site(spark):
     assert [r.verdict for r in filter_urls(urls, unfit_site_rules()).collect()] == ["block"] * len(unfit) + ["allow"] * len(fit)
 
 
+def test_pages_without_a_text_of_their_own(spark):
+    empty = ["/Login", "/shop/add-to-cart.php", "/wp-login.php", "/wp-admin/options", "/en/my_account/"]
+    full = ["/", "/logins-explained", "/how-to-log-in-safely", "/carts/history", "/en/12"]
+    urls = spark.createDataFrame([(f"http://x.net{p}?a=1",) for p in empty + full], "url string").coalesce(1)
+    assert [r.verdict for r in filter_urls(urls, empty_page_rules()).collect()] == ["block"] * len(empty) + ["allow"] * len(full)
+
+
+def test_index_gives_the_verdicts_of_running_every_rule(spark):
+    rng = random.Random(21)
+    rules = [site_rule(*r) for r in SITE_RULES] + unfit_site_rules() + empty_page_rules()
+    parts = ["example", "casino", "free", "bets", "bet", "cheap", "pills", "seo", "links", "ad", "track", "Log", "in", "en", "es", "de", "fr", "1", "cart", "wp", "admin"]
+    some = lambda marks, most: "".join(rng.choice(parts) + rng.choice(marks) for _ in range(rng.randrange(1, most)))
+    urls = sorted({f"http://{some('.-', 4)}{rng.choice(['example.org', 'org', 'com'])}/{some('/-_', 4)}{rng.choice(['', '?q', '.html'])}" for _ in range(1500)})
+    verdicts = set()
+    for r in filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect():
+        best = max((k for k in range(len(rules)) if re.search(rules[k].pattern, r.host + r.path)), key=lambda k: (rules[k].rank, -k), default=None)
+        assert (r.rule, r.verdict) == ((None, "allow") if best is None else (rules[best].name, rules[best].verdict)), r.url
+        verdicts.add((r.rule, r.verdict))
+    assert len(verdicts) >= 6
+
+
 def test_counts_equal_a_plain_version(spark):
     rng = random.Random(2)
     texts = ["\n".join(" ".join(rng.choices(["a", "b#", "C|"], k=rng.randrange(12))) for _ in range(rng.randrange(9))) for _ in range(80)]
@@ -145,6 +167,16 @@ def test_words_repeated_in_place_are_unusual(spark):
     assert [r.doc_id for r in judge_quality(docs).where("NOT kept AND NOT base_failed").collect()] == [200]
 
 
+def test_distances_are_the_same_with_groups_joined_in_parts(spark, monkeypatch):
+    rng = random.Random(22)
+    rows = [(i, prose(rng, rng.randrange(20, 60)), rng.choice(["en", None]), rng.choice("aaab")) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = lambda: {r.doc_id: round(r.distance, 6) for r in judge_quality(docs).collect()}
+    few = found()
+    monkeypatch.setattr(outliers, "BROADCAST_GROUPS", -1)
+    assert len(few) == 300 and max(few.values()) > 0 and found() == few
+
+
 def test_personal_data_and_a_name_that_gives_it_away(spark):
     rng = random.Random(4)
     rows = [f"{prose(rng, 4)} Zorblat mail z@site.org {prose(rng, 4)}" for _ in range(6)] + [prose(rng, 30) for _ in range(40)]

@@ -34,6 +34,8 @@ LEAN = 100.0
 FLOOR = [0.05, 0.25, 0.25, 0.25]
 #: Squared distance beyond which a document is an outlier. Real statistics have longer tails than a Gaussian's.
 FAR = 45.0
+#: Numbers of this many groups are broadcast (some 20 MB); beyond it each group is joined in parts.
+BROADCAST_GROUPS, PARTS = 100_000, 32
 
 
 def let(value: Column, body) -> Column:
@@ -126,11 +128,20 @@ def _estimates(core: DataFrame) -> DataFrame:
     return rows.select("group_lang", "group_source", *keep)
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Adds the numbers of each row's language and source. No task gets all rows of a frequent group."""
+    keys = ["group_lang", "group_source"]
+    if groups.count() <= BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), keys, how)
+    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", F.pmod(F.xxhash64(*VECTOR), F.lit(PARTS)).cast("int")).join(parts, [*keys, "part"], how).drop("part")
+
+
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     d = len(VECTOR)
     own = [c for c in rows.columns if c != "distance"]
     parts = [sum((F.col(f"w{i}_{j}") * (F.col(VECTOR[j]) - F.col(f"m{j}")) for j in range(i + 1)), F.lit(0.0)) for i in range(d)]
-    return (rows.select(*own).join(estimates, ["group_lang", "group_source"], "left")
+    return (_join_groups(rows.select(*own), estimates, "left")
             .select(*own, F.coalesce(sum((p * p for p in parts), F.lit(0.0)), F.lit(0.0)).alias("distance")))
 
 
@@ -151,12 +162,12 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rows = _vector(text_counts(named).drop("text")).withColumn("base_failed", failed).checkpoint()
     sound = rows.where("NOT base_failed").select("group_lang", "group_source", *VECTOR)
-    medians = sound.groupBy("group_lang", "group_source").agg(*(F.percentile_approx(c, 0.5, 1000).alias("mid_" + c) for c in VECTOR))
+    medians = sound.groupBy("group_lang", "group_source").agg(*(F.percentile_approx(c, 0.5, 1000).alias("mid_" + c) for c in VECTOR)).checkpoint()
     spread = sum((F.pow((F.col(c) - F.col("mid_" + c)) / (4 * f), 2) for c, f in zip(VECTOR, FLOOR)), F.lit(0.0))
-    measured = sound.join(medians, ["group_lang", "group_source"]).select(*sound.columns, spread.alias("distance"))
+    measured = _join_groups(sound, medians).select(*sound.columns, spread.alias("distance"))
     for step in range(STEPS):  # each step keeps the nearest share and estimates anew, which never widens the covariance
-        nearest = measured.groupBy("group_lang", "group_source").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = measured.join(nearest, ["group_lang", "group_source"]).where("distance <= limit")
+        nearest = measured.groupBy("group_lang", "group_source").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")).checkpoint()
+        core = _join_groups(measured, nearest).where("distance <= limit")
         estimates = _estimates(core).checkpoint()
         measured = _distances(sound, estimates)
     return (_distances(rows, estimates).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= FAR))
