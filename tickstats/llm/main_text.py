@@ -7,7 +7,8 @@ each hash occurs. The second pass extracts the text and leaves out
 - elements that are never part of an article by their tag (menus, forms,
   scripts), or by the words of their class, id or role (`cookie-notice`);
 - subtrees that recur on many pages of the host, and on a share of them that
-  ordinary content doesn't reach by chance.
+  ordinary content doesn't reach by chance. Menus and footers count too, so a
+  block that only some pages mark as such is known on the others.
 
 If a page has an article or main element, only that counts. Nothing inside it is
 taken for template because it recurs, since articles are quoted and copied too;
@@ -89,9 +90,9 @@ class _Page:
             self._flush()
         if dropped:
             self.left_out -= 1
-        if tag in CONTENT and not self.left_out:
+        if tag in CONTENT and not dropped and not self.left_out:
             self.within -= 1
-        elif not self.left_out and not dropped and tag in BLOCKS and tag not in ("html", "body") and not self.within:
+        elif tag in BLOCKS and tag not in ("html", "body") and not self.within:
             own = xxhash.xxh64_intdigest(self.source[start:end].encode("utf-8", "replace")) - (1 << 63)
             holds_content = self.has_content and any(inside for _, inside in self.blocks[before:])
             if not holds_content:
