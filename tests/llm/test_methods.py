@@ -167,6 +167,20 @@ def test_words_repeated_in_place_are_unusual(spark):
     assert [r.doc_id for r in judge_quality(docs).where("NOT kept AND NOT base_failed").collect()] == [200]
 
 
+def test_estimates_have_no_larger_determinant_than_all_rows_and_ignore_junk(spark):
+    rng = np.random.default_rng(5)
+    usual = rng.multivariate_normal([1.5, -2.5, -3.0, -3.5], np.diag([0.2, 0.4, 0.4, 0.3]) ** 2, 3000)
+    junk = rng.normal([3.0, 2.0, -0.5, -1.0], 0.1, (600, 4))  # a sixth of the rows, close together and far off
+    rows = [("en", "a", *map(float, x)) for x in np.concatenate([usual, junk])]
+    sound = spark.createDataFrame(rows, "group_lang string, group_source string, " + ", ".join(f"{c} double" for c in outliers.VECTOR))
+    (found,) = outliers.covariance_estimates(sound).collect()
+    assert np.allclose([found[f"m{i}"] for i in range(4)], usual.mean(0), atol=0.1)
+    inverse = np.array([[found[f"w{i}_{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+    covariance = np.linalg.inv(inverse.T @ inverse)
+    assert np.linalg.det(covariance) < np.linalg.det(np.cov(usual.T) + np.diag(outliers.FLOOR) ** 2)
+    assert outliers.covariance_estimates(sound.limit(0)).count() == 0
+
+
 def test_distances_are_the_same_with_groups_joined_in_parts(spark, monkeypatch):
     rng = random.Random(22)
     rows = [(i, prose(rng, rng.randrange(20, 60)), rng.choice(["en", None]), rng.choice("aaab")) for i in range(300)]
@@ -245,6 +259,18 @@ def test_template_goes_and_article_stays(spark):
         assert {r.url: r.text for r in extract_main_text(pages, broadcast_rows=most).collect()} == {u: f"Text & more {i}" for i, (u, _) in enumerate(rows)}
 
 
+def test_text_after_a_comment_inside_the_article_stays(spark):
+    page = "<body><article><p>One</p><article class=comment><p>I agree</p></article><p>Two</p></article><main><p>Three</p></main></body>"
+    assert extract_main_text(spark.createDataFrame([("http://h/", page)], "url string, html string")).first().text == "One\nTwo\nThree"
+
+
+def test_menu_that_only_some_pages_mark_as_such(spark):
+    links = "<div><a href=/a>Start</a> <a href=/b>Shop</a></div>"
+    rows = [(f"http://h/{i}", f"<body>{f'<nav>{links}</nav>' if i < 20 else links}<p>Page {i}</p></body>") for i in range(24)]
+    found = extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.text for r in found} == {f"Page {i}" for i in range(24)}
+
+
 def test_content_that_recurs_by_chance_stays(spark):
     table = "<table><tr><td>Size</td><td>10</td></tr></table>"
     rows = [(f"http://h/{i}", f"<body><div>Our site</div><p>Page {i}</p>{table if i < 12 else ''}</body>") for i in range(300)]

@@ -3,8 +3,10 @@
 Every text gets a few statistics, all by DataFrame functions. For each language
 and source, the minimum-covariance-determinant method estimates what is usual
 there: it looks for the majority of documents whose statistics have the tightest
-covariance, so junk cannot widen the norm that judges it. Documents far from
-that centre by Mahalanobis distance are rejected.
+covariance, so junk cannot widen the norm that judges it. The search begins from
+two first guesses, narrows each until the determinants stop falling, and takes
+for each group the one with the least determinant. Documents far from that centre
+by Mahalanobis distance are rejected.
 
 All groups are estimated together by grouped aggregations (partial sums first, so
 a source with a third of all rows costs no more than others). A small group
@@ -26,8 +28,10 @@ LEAST_WORDS, MOST_REPEATED = 20, 30
 
 #: Transformed statistics: scale-free and close to symmetric for ordinary prose.
 VECTOR = ["word_length", "symbols", "capitals", "doubled"]
-STEPS = 4
 CORE = 0.75
+#: The search ends when a step lowers the mean logarithm of the determinants by less than this.
+LEAST_FALL = 0.02
+GROUP = ["group_lang", "group_source"]
 #: Rows' worth of its parent that a group's estimate leans on.
 LEAN = 100.0
 #: Statistics of prose differ by at least this much (standard deviations), however uniform a group is.
@@ -98,17 +102,16 @@ def _sums(prefix: str = "") -> list[Column]:
 
 
 def _estimates(core: DataFrame) -> DataFrame:
-    """Mean (m0..) and inverse Cholesky factor (w0_0..) of each language and source, leaning on its parents."""
+    """Mean (m0..), inverse Cholesky factor (w0_0..) and log determinant of each language, source and start, leaning on its parents."""
     d = len(VECTOR)
     names = ["n", *(f"s{i}" for i in range(d)), *(f"s{i}_{j}" for i in range(d) for j in range(i + 1))]
-    groups = core.groupBy("group_lang", "group_source").agg(*_sums())
-    langs = groups.groupBy("group_lang").agg(*(F.sum(c).alias("l_" + c) for c in names))
-    whole = langs.agg(*(F.sum("l_" + c).alias(c) for c in names)).first()
-    rows = groups.join(langs, "group_lang")
+    groups = core.groupBy(*GROUP, "start").agg(*_sums()).withColumn("rows", F.col("n"))
+    langs = groups.groupBy("group_lang", "start").agg(*(F.sum(c).alias("l_" + c) for c in names))
+    whole = langs.groupBy("start").agg(*(F.sum("l_" + c).alias("a_" + c) for c in names))  # one row a start
+    rows = groups.join(langs, ["group_lang", "start"]).join(F.broadcast(whole), "start")
     lean = lambda own, up, up_n: own + up * (LEAN / up_n)
-    for c in names:
-        rows = rows.withColumn("l_" + c, lean(F.col("l_" + c), F.lit(whole[c]), F.lit(whole["n"])))
-    rows = rows.select("group_lang", "group_source", *(lean(F.col(c), F.col("l_" + c), F.col("l_n")).alias(c) for c in names))
+    rows = rows.withColumns({"l_" + c: lean(F.col("l_" + c), F.col("a_" + c), F.col("a_n")) for c in names})
+    rows = rows.select(*GROUP, "start", "rows", *(lean(F.col(c), F.col("l_" + c), F.col("l_n")).alias(c) for c in names))
     rows = rows.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(d)})
     cells = {}
     for i in range(d):
@@ -125,12 +128,12 @@ def _estimates(core: DataFrame) -> DataFrame:
             rest = F.lit(1.0 if i == j else 0.0) - sum((cell("f", i, k) * cell("w", k, j) for k in range(j, i)), F.lit(0.0))
             rows = rows.withColumn(f"w{i}_{j}", rest / cell("f", i, i))
     keep = [*(f"m{i}" for i in range(d)), *(f"w{i}_{j}" for i in range(d) for j in range(i + 1))]
-    return rows.select("group_lang", "group_source", *keep)
+    return rows.select(*GROUP, "start", "rows", (2 * sum(F.log(cell("f", i, i)) for i in range(d))).alias("log_det"), *keep)
 
 
 def _join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-    """Adds the numbers of each row's language and source. No task gets all rows of a frequent group."""
-    keys = ["group_lang", "group_source"]
+    """Adds the numbers of each row's language and source (and start). No task gets all rows of a frequent group."""
+    keys = [c for c in (*GROUP, "start") if c in rows.columns and c in groups.columns]
     if groups.count() <= BROADCAST_GROUPS:
         return rows.join(F.broadcast(groups), keys, how)
     parts = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
@@ -145,6 +148,31 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
             .select(*own, F.coalesce(sum((p * p for p in parts), F.lit(0.0)), F.lit(0.0)).alias("distance")))
 
 
+def covariance_estimates(sound: DataFrame) -> DataFrame:
+    """Mean and inverse Cholesky factor of each language and source, from the CORE of its rows with the least determinant found.
+
+    One search starts from the rows nearest to the medians in units of FLOOR, the
+    other in units of the group's own quartiles. No rows give no estimates.
+    """
+    sound = sound.select(*GROUP, *VECTOR)
+    middle = sound.groupBy(*GROUP).agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias("mid_" + c) for c in VECTOR)).checkpoint()
+    off = {c: F.col(c) - F.col("mid_" + c)[1] for c in VECTOR}
+    wide = {c: F.greatest(F.col("mid_" + c)[2] - F.col("mid_" + c)[0], F.lit(f)) for c, f in zip(VECTOR, FLOOR)}
+    guesses = [sum((F.pow(off[c] / f, 2) for c, f in zip(VECTOR, FLOOR)), F.lit(0.0)), sum((F.pow(off[c] / wide[c], 2) for c in VECTOR), F.lit(0.0))]
+    measured = _join_groups(sound, middle).select(*sound.columns, F.posexplode(F.array(*guesses)).alias("start", "distance"))
+    sound = sound.withColumn("start", F.explode(F.array(*(F.lit(k) for k in range(len(guesses))))))
+    least = float("inf")
+    while True:  # each step keeps the nearest rows and estimates anew, which never widens the covariance
+        nearest = measured.groupBy(*GROUP, "start").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")).checkpoint()
+        estimates = _estimates(_join_groups(measured, nearest).where("distance <= limit")).checkpoint()
+        now = estimates.agg(F.sum(F.col("rows") * F.col("log_det")) / F.sum("rows")).first()[0]
+        if now is None or now > least - LEAST_FALL:
+            break
+        least, measured = now, _distances(sound, estimates)
+    numbers = [c for c in estimates.columns if c not in (*GROUP, "rows", "log_det", "start")]
+    return estimates.groupBy(*GROUP).agg(F.min(F.struct("log_det", "start", *numbers)).alias("best")).select(*GROUP, *(f"best.{c}" for c in numbers)).checkpoint()
+
+
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
                   source_column: str = "source") -> DataFrame:
     """Id, counts, `base_failed`, `distance` and `kept`, one row per row of `docs`.
@@ -161,15 +189,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                         F.coalesce(F.col(source_column), F.lit("")).alias("group_source"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rows = _vector(text_counts(named).drop("text")).withColumn("base_failed", failed).checkpoint()
-    sound = rows.where("NOT base_failed").select("group_lang", "group_source", *VECTOR)
-    medians = sound.groupBy("group_lang", "group_source").agg(*(F.percentile_approx(c, 0.5, 1000).alias("mid_" + c) for c in VECTOR)).checkpoint()
-    spread = sum((F.pow((F.col(c) - F.col("mid_" + c)) / (4 * f), 2) for c, f in zip(VECTOR, FLOOR)), F.lit(0.0))
-    measured = _join_groups(sound, medians).select(*sound.columns, spread.alias("distance"))
-    for step in range(STEPS):  # each step keeps the nearest share and estimates anew, which never widens the covariance
-        nearest = measured.groupBy("group_lang", "group_source").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")).checkpoint()
-        core = _join_groups(measured, nearest).where("distance <= limit")
-        estimates = _estimates(core).checkpoint()
-        measured = _distances(sound, estimates)
+    estimates = covariance_estimates(rows.where("NOT base_failed"))
     return (_distances(rows, estimates).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= FAR))
             .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     "distance"))
