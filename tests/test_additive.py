@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tickstats.operators.additive import (ModelSpec, cr_basis, cr_matrices, fit_additive, model_layouts, score,
-                                          solve_group)
+from tickstats.operators.additive import (ModelSpec, cr_basis, cr_matrices, design_sums, fit_additive, model_layouts,
+                                          score, solve_group)
 
 
 def test_cr_basis_laws():
@@ -65,6 +65,22 @@ def test_grouped_fit_equals_separate_fits(spark):
         assert np.allclose(alone.groups["All"].beta, grouped.groups[level].beta, atol=1e-6)
 
 
+def test_factor_of_many_levels_needs_no_matrix_of_them(spark):
+    """Made-up rows: 4000 units at their own levels, each in one of three markets, around one wave."""
+    rows = spark.range(16000).select(
+        (F.col("id") % 4000).alias("unit"), ((F.col("id") * 7919) % 101).cast("double").alias("x"))
+    rows = rows.select(F.format_string("u%04d", "unit").alias("unit"), F.concat(F.lit("m"), F.col("unit") % 3).alias("market"), "x",
+                       (F.sin(F.col("x") / 15) + F.col("unit") % 11).alias("y"))
+    spec = ModelSpec("t", "y", ("x",), ("market", "unit"), k=8)
+    sums = design_sums(rows, spec, model_layouts(rows, spec))["All"]
+    assert sums.gram.shape == (12, 12) and sums.levels.shape == (4000, 12)
+    fit = fit_additive(rows, spec)
+    assert len(fit.groups["All"].beta) == len(fit.groups["All"].columns) == 4010
+    s = score(fit, rows, keep=["unit", "y"]).toPandas()
+    residual = s["y"] - s["predicted"]
+    assert residual.abs().max() < 0.1 and residual.groupby(s["unit"]).sum().abs().max() < 1e-6
+
+
 def test_unseen_level_scores_null(spark):
     df, _ = _planted(spark, seed=3)
     fit = fit_additive(df.where(F.col("g") != "c"), ModelSpec("t", "y", ("x",), ("g",), k=6))
