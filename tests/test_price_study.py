@@ -2,6 +2,7 @@
 
 import datetime as dt
 from itertools import combinations_with_replacement
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,20 @@ def test_spikes_are_written_apart(spark, scratch_dir):
     assert ticks.where("spike = 'false'").count() > 0
 
 
+def test_ticks_are_written_without_a_shuffle(spark, scratch_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        P.screen_price_spikes(spark, data_dir("sf0.01"), out_dir=scratch_dir)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    read = spark.read.parquet(f"{data_dir('sf0.01')}/trades.parquet").rdd.getNumPartitions()
+    assert len(list(Path(scratch_dir, "ticks", "spike=false").glob("*.parquet"))) <= read
+
+
 def test_held_contracts_equal_trying_every_choice():
     rng = np.random.default_rng(4)
     for _ in range(300):
