@@ -1,5 +1,9 @@
 """Feature table, Box-Cox fit, profiles and splits."""
 
+import datetime as dt
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +72,16 @@ def test_quarter_split_sizes(spark):
     early_max = q.where("half = 'early'").agg(F.max("trade_date")).first()[0]
     late_min = q.where("half = 'late'").agg(F.min("trade_date")).first()[0]
     assert early_max <= late_min
+
+
+def test_indicators_of_long_tickers_take_little_room(spark, scratch_dir):
+    draw = random.Random(5)
+    names = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=4000)) for _ in range(300)]  # garbled lines, made up for the test
+    trades = [(name, "06/17/2016", "2016:05:02", "05:00:00.000", 1.0, 1 + i % 7, "Trades_2016_05_02_f000.csv") for i, name in enumerate(names)]
+    spark.createDataFrame(trades, "product_name string, maturity_text string, date_text string, time_text string, price double, quantity int, "
+                                  "source_file string").write.parquet(f"{scratch_dir}/trades.parquet")
+    spark.createDataFrame([(dt.date(2016, 5, 30), "")], "holiday_date date, label string").write.parquet(f"{scratch_dir}/holidays.parquet")
+    J.factor_indicators(spark, scratch_dir).write.parquet(f"{scratch_dir}/out")
+    found = spark.read.parquet(f"{scratch_dir}/out")
+    assert found.count() == 300 * 299 and found.where("value = 1").count() == 299
+    assert sum(f.stat().st_size for f in Path(scratch_dir, "out").glob("*.parquet")) < 20e6  # 360 MB of text, if written for every row
