@@ -292,6 +292,15 @@ def test_mix_meets_targets_without_overuse(spark):
         assert abs(sum(n for row, n in used.items() if sizes[row][1] == t.source) - t.target) <= max(200, 0.03 * t.target)
 
 
+def test_slots_are_never_broadcast(spark, capsys):
+    rng = random.Random(9)
+    mix = mix_sources(spark.createDataFrame([(i, prose(rng, 200), "a") for i in range(50)], "doc_id long, text string, source string"))[2]
+    assert mix.collect()
+    mix.explain()
+    joins = [line for line in capsys.readouterr().out.split("Initial Plan")[0].splitlines() if "Join" in line and "block#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_targets_equal_filling_by_hand(spark):
     rng = random.Random(21)
     for _ in range(4):

@@ -13,7 +13,9 @@
    pass, so no block is taken again before all others have been. A permutation
    works on the cells of a grid with as many cells as blocks, or a few more; the
    slots of the cells left over stay empty.
-5. Slots and blocks are joined by source and block number.
+5. Slots and blocks are joined by source and block number, by a shuffle at every
+   size. Slots are made from a few rows, by which Spark would take them for a small
+   table and broadcast them through the driver, however many they are.
 
 All draws are hashes of the seed, so a rerun gives the same mix. Packing needs
 running sums over a source; they are taken per bucket of documents and then
@@ -139,7 +141,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))))
         .select(F.col("source").alias("of"), F.col("number"), "row", F.greatest(F.lit(0), F.col("number") * block - F.col("start")).alias("first"),
                 F.least("size", (F.col("number") + 1) * block - F.col("start")).alias("last")))
-    mix = draw_slots(targets, seed, block, cap).join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
+    mix = draw_slots(targets, seed, block, cap).join(parts.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
     return packed, targets, mix.select("shard", "slot", "pass", "row", "first", "last")
 
 
